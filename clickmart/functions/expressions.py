@@ -89,15 +89,10 @@ def calendar_parts(ts: Column | str) -> list[Column]:
 
 
 def epoch_to_wall_clock(seconds: Column, tz: str = "UTC") -> Column:
-    """Epoch seconds (double, fraction kept to the microsecond) to a wall-clock
-    ``timestamp_ntz`` in zone ``tz``, independent of the session time zone."""
+    """Epoch seconds (double, fraction kept to the microsecond) to the
+    wall-clock ``timestamp_ntz`` of zone ``tz``, independent of the session zone."""
     micros = F.round(seconds * F.lit(MICROS_PER_SECOND)).cast("long")
-    utc_wall = F.timestamp_micros(micros)
-    # timestamp_micros yields an instant; render it in UTC without a zone,
-    # then move the wall clock from UTC into the requested zone.
-    ntz_utc = F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))) \
-        if False else F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    del utc_wall
+    utc_wall = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if tz.upper() == "UTC":
-        return ntz_utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), ntz_utc)
+        return utc_wall
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
