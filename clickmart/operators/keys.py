@@ -57,3 +57,33 @@ def dense_number(
         .withColumn(id_col, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("long"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def number_rows(df: DataFrame, start: int = 1, id_col: str = "seq", stable: bool = False) -> DataFrame:
+    """Add ``id_col`` taking every value ``start .. start + N - 1`` exactly once.
+
+    The order is the rows' storage order (partition by partition), which is
+    what a bulk load promises; it needs no sort and no shuffle of the rows.
+    Each partition's size is counted once and a broadcast table of one
+    offset per partition (bounded by the partition count) shifts the local
+    row index. Unless ``stable`` says the input already recomputes row for
+    row (a plain file scan does), it is checkpointed first so that a lost
+    executor cannot renumber it.
+    """
+    spark = df.sparkSession
+    if not stable:
+        ensure_checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    # monotonically_increasing_id puts the partition index in the upper 31 bits.
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (F.col("_offset") + local + F.lit(start)).cast("long"))
+        .drop("_part", "_mid", "_offset")
+    )

@@ -64,10 +64,16 @@ def session_conversion(staging: DataFrame, key: str = "session_id") -> DataFrame
     )
 
 
-def conversion_totals(per_session: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Users, sessions, purchase and success events and both per 100 sessions."""
+def conversion_totals(per_session: DataFrame, group_cols: list[str], users: F.Column | None = None) -> DataFrame:
+    """Users, sessions, purchase and success events and both per 100 sessions.
+
+    ``users`` is the distinct-user aggregate (exact by default); pass
+    ``F.lit(None)`` to leave the column out of the work.
+    """
+    if users is None:
+        users = F.count_distinct("user_id")
     totals = per_session.groupBy(*group_cols).agg(
-        F.count_distinct("user_id").alias("user_count"),
+        users.alias("user_count"),
         F.count(F.lit(1)).alias("session_count"),
         F.sum("purchase_count").alias("purchase_count"),
         F.sum("success_count").alias("success_count"),

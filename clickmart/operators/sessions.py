@@ -114,3 +114,52 @@ def environment_event_counts(events: DataFrame, key: str = "session") -> DataFra
     return with_session(events, key).groupBy("device", "os", "browser", "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
+
+
+def session_facts(events: DataFrame, key: str = "session") -> DataFrame:
+    """One row per session with everything the channel reports need.
+
+    The first row (earliest time, NULL times last, lower ``seq`` first) gives
+    the session's user, device, event type, time and entry channel; counts of
+    each funnel type, the row count and the first and last non-null time come
+    from the same aggregation, so the events are shuffled once.
+    """
+    first = F.min_by(
+        F.struct(
+            F.col("user_id").cast("long").alias("user_id"),
+            F.col("device").alias("device"),
+            F.col("event_type").alias("event_type"),
+            F.col("event_timestamp").alias("time"),
+            F.col("seq").cast("long").alias("seq"),
+        ),
+        first_event_order(),
+    )
+    per_session = with_session(events, key).groupBy(key).agg(
+        first.alias("_first"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_event("event_type", "click")).alias("clicks"),
+        F.count_if(is_event("event_type", "purchase")).alias("purchases"),
+        F.count_if(is_event("event_type", "success")).alias("successes"),
+        F.count_if(is_event("event_type", "cancel")).alias("cancels"),
+        F.count_if(is_event("event_type", "fail")).alias("fails"),
+        F.min("event_timestamp").alias("min_time"),
+        F.max("event_timestamp").alias("max_time"),
+    )
+    return per_session.select(
+        key,
+        F.col("_first.user_id").alias("user_id"),
+        F.col("_first.device").alias("first_device"),
+        F.col("_first.event_type").alias("first_event_type"),
+        F.col("_first.time").alias("first_time"),
+        F.col("_first.seq").alias("first_seq"),
+        inflow_type(F.col("_first.event_type")).alias("inflow_type"),
+        "events",
+        "clicks",
+        "purchases",
+        "successes",
+        "cancels",
+        "fails",
+        "min_time",
+        "max_time",
+        elapsed_micros(F.col("min_time"), F.col("max_time")).alias("span_micros"),
+    )

@@ -91,7 +91,6 @@ def build_warehouse(raw: DataFrame, host: str = DEFAULT_HOST, database: str | No
     marts from the stored staging table. Every table is replaced, so running
     the job twice gives the same tables.
     """
-    spark = raw.sparkSession
     built = [(T.USERS, T.replace_table(staging.build_users(raw), T.USERS, database))]
     sessions, stage = store_sessions_and_staging(raw, host, database)
     built += [(T.SESSIONS, sessions), (T.STAGING, stage)]
@@ -107,7 +106,6 @@ def build_warehouse(raw: DataFrame, host: str = DEFAULT_HOST, database: str | No
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = row if counts is None else counts.unionByName(row)
-    del spark
     return counts
 
 
