@@ -18,8 +18,10 @@ def spark():
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={os.path.join(scratch, 'derby')}")
         .getOrCreate()
     )
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -32,3 +34,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="clickmart-case-")
