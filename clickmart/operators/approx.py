@@ -1,8 +1,10 @@
 """Estimated reports for dashboards over very large logs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-standard deviation well inside 2%, so the sketches merge map-side and no
-set of ids is shuffled. Quantiles use Spark's mergeable quantile summaries.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) with 2^16
+buckets: a relative standard error near 0.4%, a fifth of the 2% tolerance,
+and exact counting while a group is small. Sketches are compact binary
+buffers that merge map-side, so no set of ids is shuffled, and they can be
+stored and unioned later for incremental dashboards. Quantiles use Spark's mergeable quantile summaries.
 Everything that can be exact cheaply (row and session counts) stays exact.
 """
 
@@ -17,13 +19,17 @@ from clickmart.operators.marts import conversion_totals
 from clickmart.operators.reports import product_number
 from clickmart.operators.sessions import session_facts, session_spans
 
-# Relative standard deviation of the distinct-count sketches: 0.5%, four
-# standard deviations below the 2% tolerance.
-DISTINCT_RSD = 0.005
+# Log2 of the sketch's bucket count.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile summaries: 1 / 10,000 of the count.
 QUANTILE_ACCURACY = 10_000
 
 
+def estimated_distinct(col: str) -> F.Column:
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+
+
 def approx_conversion_rate(events: DataFrame) -> DataFrame:
     """The conversion mart with the distinct first-row users estimated."""
     per_session = session_facts(events).select(
@@ -32,7 +38,7 @@ def approx_conversion_rate(events: DataFrame) -> DataFrame:
         F.col("purchases").alias("purchase_count"),
         F.col("successes").alias("success_count"),
     )
-    return conversion_totals(per_session, ["inflow_type"], users=F.approx_count_distinct("user_id", DISTINCT_RSD))
+    return conversion_totals(per_session, ["inflow_type"], users=estimated_distinct("user_id"))
 
 
 def approx_session_duration_quantiles(events: DataFrame) -> DataFrame:
@@ -49,8 +55,8 @@ def approx_daily_unique_users(events: DataFrame) -> DataFrame:
     timed = events.where(F.col("event_timestamp").isNotNull())
     return timed.groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("events"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("users"),
-        F.approx_count_distinct("session", DISTINCT_RSD).cast("long").alias("sessions"),
+        estimated_distinct("user_id").cast("long").alias("users"),
+        estimated_distinct("session").cast("long").alias("sessions"),
     )
 
 

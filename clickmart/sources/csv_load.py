@@ -54,10 +54,14 @@ def split_record(line: Column) -> Column:
 
 
 def parse_records(records: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_valid`` and the eleven typed load columns to every record."""
-    fields = split_record(F.col(line_col))
+    """Add ``_valid`` and the eleven typed load columns to every record.
+
+    The record is split once and every field unquoted in one ``transform``
+    over the array, so the regular expressions run once per record.
+    """
+    fields = F.transform(split_record(F.col(line_col)), _unquote)
     parsed = records.withColumn("_fields", fields)
-    texts = [_unquote(F.get(F.col("_fields"), i)) for i in range(FIELD_COUNT)]
+    texts = [F.get(F.col("_fields"), i) for i in range(FIELD_COUNT)]
     user_id, time = texts[0], texts[-1]
     typed_id = F.when(user_id.rlike(WHOLE_NUMBER), user_id.try_cast("long"))
     typed_time = F.when(time.rlike(TIME_TEXT), time.try_cast("timestamp_ntz"))

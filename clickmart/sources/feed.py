@@ -44,8 +44,8 @@ BROADCAST_HEADER_LIMIT = 200_000
 
 def create_raw_table(spark: SparkSession, name: str) -> DataFrame:
     """Create the empty raw event table unless it exists; return it."""
-    if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], RAW_SCHEMA).write.format("parquet").saveAsTable(name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
     return spark.table(name)
 
 
@@ -122,8 +122,7 @@ def ingest_event_feed_dedup(feed: DataFrame, table_name: str, tz: str = "UTC") -
     spark = feed.sparkSession
     keys_name = f"{table_name}_feed_keys"
     create_raw_table(spark, table_name)
-    if not spark.catalog.tableExists(keys_name):
-        spark.createDataFrame([], "row_key string").write.format("parquet").saveAsTable(keys_name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {keys_name} (row_key string) USING parquet")
     distinct_rows = feed.select(*FEED_COLUMNS).withColumn("row_key", feed_row_key(feed)).dropDuplicates(["row_key"])
     new_rows = distinct_rows.join(spark.table(keys_name), "row_key", "left_anti")
     tables.ensure_checkpoint_dir(spark)
