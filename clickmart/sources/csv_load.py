@@ -143,12 +143,18 @@ def write_events_csv(events: DataFrame, path: str) -> None:
     to_csv_lines(events).write.mode("errorifexists").text(path)
 
 
+# What the reader returns for a quoted empty field, so that it stays apart
+# from an empty unquoted field (NULL); control characters cannot occur in it.
+EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read load files back into typed load rows.
 
     Records may span lines inside quotes, so the files are read by Spark's
     CSV reader in multi-line mode (each file is one split) and every field
-    is taken as text before the load rules type it.
+    is taken as text before it is typed. A quoted empty field is read as the
+    empty string and an empty unquoted field as NULL.
     """
     schema = ", ".join(f"`{c}` string" for c in LOAD_COLUMNS)
     text = (
@@ -157,13 +163,19 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+    def field(name: str) -> Column:
+        c = F.col(name)
+        return F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
+
     return text.select(
-        F.col("user_id").cast("long").alias("user_id"),
-        *LOAD_COLUMNS[1:-1],
-        F.col("event_timestamp").cast("timestamp_ntz").alias("event_timestamp"),
+        field("user_id").cast("long").alias("user_id"),
+        *[field(c).alias(c) for c in LOAD_COLUMNS[1:-1]],
+        field("event_timestamp").cast("timestamp_ntz").alias("event_timestamp"),
     )
