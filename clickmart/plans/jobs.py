@@ -18,6 +18,7 @@ from clickmart.operators import approx, identity, quality, reports, sessions
 from clickmart.plans import warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
+from clickmart.streaming import feed as streams
 
 EVENT_LOG = "event_log"
 EVENT_FEED = "event_feed"
@@ -197,3 +198,56 @@ def daily_feed_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("raw_event_log").alias("table_name"), "row_count"
     )
     return raw_count.unionByName(warehouse.build_warehouse(raw, database=db))
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_parquet_stream(spark, data_dir, streams.FEED_SCHEMA, f"{EVENT_FEED}.parquet")
+
+
+def _stream_scope(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """A fresh database and checkpoint folder for one run of a stream."""
+    db = run_database(spark, purpose)
+    return db, T.shared_dir(spark, f"streams/{db}")
+
+
+def stream_ingest_event_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into an empty raw table until it is drained."""
+    db, checkpoint = _stream_scope(spark, "stream_ingest")
+    return streams.stream_ingest_event_feed(_feed_stream(spark, data_dir), f"{db}.raw_event_log", checkpoint)
+
+
+def stream_dedup_event_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through the deduplicator into a fresh output folder."""
+    db, checkpoint = _stream_scope(spark, "stream_dedup")
+    output = T.shared_dir(spark, f"streams/{db}-output")
+    return streams.stream_dedup_event_feed(_feed_stream(spark, data_dir), output, checkpoint + "/query")
+
+
+def stream_hourly_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    db, checkpoint = _stream_scope(spark, "stream_hourly")
+    return streams.stream_hourly_event_counts(_feed_stream(spark, data_dir), f"{db}.hourly_event_counts", checkpoint)
+
+
+def stream_payment_failure_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    db, checkpoint = _stream_scope(spark, "stream_failures")
+    return streams.stream_payment_failure_windows(
+        _feed_stream(spark, data_dir), f"{db}.payment_failure_windows", checkpoint
+    )
+
+
+def stream_session_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    db, checkpoint = _stream_scope(spark, "stream_sessions")
+    return streams.stream_session_activity(_feed_stream(spark, data_dir), f"{db}.session_activity_changes", checkpoint)
+
+
+def stream_conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion mart maintained over the raw table read as a stream."""
+    db, checkpoint = _stream_scope(spark, "stream_conversion")
+    raw_schema = feed.RAW_SCHEMA
+    stream = streams.read_parquet_stream(spark, data_dir, raw_schema, f"{EVENT_LOG}.parquet")
+    return streams.stream_conversion_rate(
+        stream, f"{db}.session_conversion_changes", f"{db}.mart_conversion_rate", checkpoint
+    )
