@@ -69,7 +69,7 @@ BROWSER_RULES = [
 # Device families for the summary, tested in order. A group, when present,
 # is the model and is appended to the family ("Samsung SM-S918B").
 DEVICE_RULES = [
-    Rule(r"(?i)bot|crawler|spider|slurp", "Spider"),
+    Rule(r"(?i)(?:^|[\s;(+])[\w.-]*(?:bot|crawler|spider|slurp)(?:[/\s;)]|$)", "Spider"),
     Rule(r"iPad", "iPad"),
     Rule(r"iPhone", "iPhone"),
     Rule(r"Android [0-9.]+; (Pixel [0-9a-zA-Z ]+)\)", "", 1),
