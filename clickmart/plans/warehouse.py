@@ -52,36 +52,41 @@ def classify_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.classify_pages(raw_events(spark, data_dir), DEFAULT_HOST)
 
 
-def _staging_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, stage = store_sessions_and_staging(raw_events(spark, data_dir))
-    return stage
-
-
 def user_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the user-activity mart."""
-    return T.replace_table(marts.user_pattern(_staging_from_raw(spark, data_dir)), T.MART_USER_PATTERN)
+    """Store and return the user-activity mart.
+
+    A standalone mart groups by the session string itself: staging holds
+    exactly the rows with a session and one key per string, so the result is
+    the one built from staging, without rebuilding sessions and staging.
+    """
+    mart = marts.user_pattern(raw_events(spark, data_dir), key="session")
+    return T.replace_table(mart, T.MART_USER_PATTERN)
 
 
 def conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the entry-channel conversion mart."""
-    return T.replace_table(marts.conversion_rate(_staging_from_raw(spark, data_dir)), T.MART_CONVERSION_RATE)
+    mart = marts.conversion_rate(raw_events(spark, data_dir), key="session")
+    return T.replace_table(mart, T.MART_CONVERSION_RATE)
 
 
 def error_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payment-failure mart; return it sorted, highest rate first."""
-    stored = T.replace_table(marts.error_rate(_staging_from_raw(spark, data_dir)), T.MART_ERROR_RATE)
+    stored = T.replace_table(marts.error_rate(raw_events(spark, data_dir), key="session"), T.MART_ERROR_RATE)
     return marts.sort_by_error_rate(stored)
 
 
 def error_rate_with_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure-rate mart with failure-free environments at a zero rate."""
-    return marts.error_rate(_staging_from_raw(spark, data_dir), include_zero=True)
+    return marts.error_rate(raw_events(spark, data_dir), include_zero=True, key="session")
 
 
 def avg_session_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session-duration mart; return it sorted, shortest first."""
-    stored = T.replace_table(marts.avg_session_duration(_staging_from_raw(spark, data_dir)), T.MART_AVG_SESSION_DURATION)
-    return stored.orderBy(F.asc_nulls_last("avg_session_duration_sec"), F.asc_nulls_last("device"), F.asc_nulls_last("browser"))
+    mart = marts.avg_session_duration(raw_events(spark, data_dir), key="session")
+    stored = T.replace_table(mart, T.MART_AVG_SESSION_DURATION)
+    return stored.orderBy(
+        F.asc_nulls_last("avg_session_duration_sec"), F.asc_nulls_last("device"), F.asc_nulls_last("browser")
+    )
 
 
 def build_warehouse(raw: DataFrame, host: str = DEFAULT_HOST, database: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.keys import number_rows
+from clickmart.sources.tables import spread
 from clickmart.sources.feed import LOAD_COLUMNS, RAW_COLUMNS, create_raw_table, next_seq
 
 FIELD_COUNT = len(LOAD_COLUMNS)
@@ -104,7 +105,7 @@ def load_csv_batches(records: DataFrame, table_name: str, quarantine_table: str)
     """
     spark = records.sparkSession
     target = create_raw_table(spark, table_name)
-    parsed = parse_records(records)
+    parsed = parse_records(spread(records))
     rows = parsed.where(F.col("_valid")).select(*LOAD_COLUMNS)
     numbered = number_rows(rows, start=next_seq(target), stable=True)
     numbered.select(*RAW_COLUMNS).write.mode("append").format("parquet").saveAsTable(table_name)

@@ -58,12 +58,13 @@ def next_seq(table: DataFrame) -> int:
 def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFrame:
     """Add ``device``, ``os``, ``browser`` and ``summary`` for every row.
 
-    Each distinct header is parsed once. The parsed table is broadcast when
-    its counted size is small; otherwise it is joined with a shuffle, where
-    adaptive execution splits a header shared by a large share of rows.
+    Each distinct header is parsed once and the small parsed table is kept
+    in memory. It is broadcast when its counted size is small; otherwise it
+    is joined with a shuffle, where adaptive execution splits a header shared
+    by a large share of rows.
     """
     headers = df.select(header_col).distinct()
-    parsed = parse_headers(headers, header_col)
+    parsed = parse_headers(headers, header_col).persist()
     n_headers = parsed.count()
     if n_headers <= BROADCAST_HEADER_LIMIT:
         parsed = F.broadcast(parsed)
@@ -99,7 +100,8 @@ def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC") -> Data
     """
     spark = feed.sparkSession
     target = create_raw_table(spark, table_name)
-    numbered = number_rows(feed.select(*FEED_COLUMNS), start=next_seq(target), stable=True)
+    rows = tables.spread(feed.select(*FEED_COLUMNS))
+    numbered = number_rows(rows, start=next_seq(target), stable=True)
     feed_to_raw(numbered, tz).write.mode("append").format("parquet").saveAsTable(table_name)
     return spark.table(table_name)
 

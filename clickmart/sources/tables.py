@@ -83,3 +83,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark, "checkpoints"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` over at least as many partitions as the cluster has cores.
+
+    A few large input files give few scan tasks; CPU-heavy row work (header
+    parsing, record splitting) then leaves cores idle. Such input is spread
+    round-robin, which Spark makes repeatable (rows are sorted before they
+    are dealt out), so a recomputed task sees the same rows in the same
+    order. Input that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
