@@ -58,3 +58,19 @@ def build_staging(raw: DataFrame, sessions: DataFrame, host: str = DEFAULT_HOST)
         "event_timestamp",
         *calendar_parts("event_timestamp"),
     )
+
+
+def upsert_sessions(existing: DataFrame, events: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Extend a session key table with the sessions of newly loaded events.
+
+    Keys already given out never change. Session strings not yet in the
+    table (compared exactly, NULL equal to NULL) get the next free keys,
+    in binary string order with NULL last, after the table's largest key.
+    """
+    arriving = events.select("session").distinct()
+    known = existing.select(F.col("session").alias("_known"))
+    new = arriving.join(known, arriving["session"].eqNullSafe(known["_known"]), "left_anti")
+    top = existing.agg(F.max("session_id")).first()[0]
+    start = 1 if top is None else int(top) + 1
+    keyed = dense_number(new, [F.asc_nulls_last("session")], id_col="session_id", start=start, num_partitions=num_partitions)
+    return existing.select("session_id", "session").unionByName(keyed.select("session_id", "session"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.user_agent import parse_headers
-from clickmart.operators import approx, identity, quality, reports, sessions
+from clickmart.operators import approx, arrival, identity, quality, reports, sessions, staging
 from clickmart.plans import warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
@@ -185,6 +185,24 @@ approx_daily_unique_users_job = _report(approx.approx_daily_unique_users)
 approx_top_products_job = _report(approx.approx_top_products)
 
 
+def feed_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows arriving beyond each lateness threshold, in storage order."""
+    return arrival.feed_arrival_lateness(T.read_input(spark, data_dir, EVENT_FEED))
+
+
+def upsert_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the raw table's sessions, then extend the keys with the feed's sessions.
+
+    The raw table gives the session key table as first built; the feed is
+    the next load, whose new sessions are added after the largest key while
+    every existing key stays as it was.
+    """
+    db = run_database(spark, "upsert")
+    keys = T.replace_table(staging.build_sessions(_log(spark, data_dir)), "sessions", db)
+    arriving = T.read_input(spark, data_dir, EVENT_FEED)
+    return T.replace_table(staging.upsert_sessions(keys, arriving), "sessions_extended", db)
+
+
 def duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_deliveries(T.read_input(spark, data_dir, EVENT_FEED))
 

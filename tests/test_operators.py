@@ -173,3 +173,34 @@ def test_ordered_numbers_follow_the_key(spark):
     df = spark.createDataFrame([(k,) for k in ["b", "a", None, "c", "a2"]], "k string")
     got = [r.k for r in dense_number(df, [F.asc_nulls_last("k")], num_partitions=3).orderBy("id").collect()]
     assert got == ["a", "a2", "b", "c", None]
+
+
+def test_upsert_sessions_keeps_given_keys(spark, data_root):
+    from clickmart.operators.staging import upsert_sessions
+
+    raw = T.read_input(spark, os.path.join(data_root, "odd"), "event_log")
+    arriving = T.read_input(spark, os.path.join(data_root, "odd"), "event_feed")
+    existing = build_sessions(raw)
+    before = {r.session: r.session_id for r in existing.collect()}
+    after = {r.session: r.session_id for r in upsert_sessions(existing, arriving, num_partitions=4).collect()}
+    assert all(after[s] == k for s, k in before.items())
+    new = sorted((s for s in after if s not in before), key=lambda s: (s is None, s.encode() if s else b""))
+    assert [after[s] for s in new] == list(range(len(before) + 1, len(before) + len(new) + 1))
+    feed_sessions = {r.session for r in arriving.select("session").distinct().collect()}
+    assert set(after) == set(before) | feed_sessions
+
+
+def test_arrival_lateness_matches_a_running_maximum(spark):
+    from clickmart.operators.arrival import arrival_lateness
+
+    # Made-up arrival sequence: mostly rising times, some late, some missing.
+    times = [10.0, 20.0, 15.0, None, 40.0, 5.0, 41.0, 39.5, None, 100.0, 30.0, 101.0] * 7
+    df = spark.createDataFrame([(t,) for t in times], "timestamp double").repartition(5)
+    rows = sorted(arrival_lateness(df).collect(), key=lambda r: r.arrival)
+    stored = [r.t for r in rows]
+    newest = None
+    for r, t in zip(rows, stored):
+        want = None if newest is None or t is None else newest - t
+        assert r.lateness_sec == want
+        if t is not None:
+            newest = t if newest is None else max(newest, t)
