@@ -1,0 +1,189 @@
+"""Synthetic funnel events for a user pool, as a distributed table source.
+
+Sessions are drawn for users of a pool and expanded into the shop's funnel:
+entry by the home page (``main``, then ``main_product`` or nothing) or by an
+advert (``product``), then repeated product clicks, each possibly followed by
+a purchase and one payment outcome. Output rows have the producer's feed
+layout, so they load like any other feed.
+
+Every random draw is a hash of (seed, session index, purpose, step), never
+a stateful generator, so the output is the same however the work is
+partitioned, and the whole expansion is column expressions on one row per
+session: no shuffle, no Python per row.
+
+Funnel parameters: a session starts in March 2026 on a uniform day, minute
+and second. One draw ``r`` decides both the start hour band and the entry
+channel:
+
+    r in [0, 0.65)    hour in 8, 9, 17-23, 0, 1    entry main
+    r in [0.65, 0.75) hour in 10-16                entry main
+    r in [0.75, 0.90) hour in 10-16                entry product
+    r in [0.90, 1)    hour in 2-7                  entry product
+
+After ``main`` comes ``main_product`` with probability 0.75, else the session
+ends. Each product cycle happens with probability 0.75 (the first one too):
+a click on product 1-10, then a purchase with probability 0.33, then one
+outcome: success 0.70, cancel 0.25, fail 0.05. Gaps after entry events are
+30-300 seconds, after the others 60-300 seconds, whole and inclusive.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickmart import DEFAULT_HOST
+from clickmart.operators.keys import dense_number
+
+YEAR, MONTH, DAYS = 2026, 3, 31
+# Start-hour bands and their entry channel, by upper bound of the shared draw.
+HOUR_BANDS = [
+    (0.65, [8, 9, 17, 18, 19, 20, 21, 22, 23, 0, 1], "main"),
+    (0.75, [10, 11, 12, 13, 14, 15, 16], "main"),
+    (0.90, [10, 11, 12, 13, 14, 15, 16], "product"),
+    (1.00, [2, 3, 4, 5, 6, 7], "product"),
+]
+MAIN_PRODUCT_P = 0.75
+CYCLE_P = 0.75
+PURCHASE_P = 0.33
+OUTCOMES = [(0.70, "success"), (0.95, "cancel"), (1.00, "fail")]
+PRODUCTS = 10
+ENTRY_GAP = (30, 300)
+STEP_GAP = (60, 300)
+MAX_CYCLES = 60
+
+
+def draw(seed: int, index: Column, purpose: str, step: Column | int = 0) -> Column:
+    """A uniform draw in (0, 1) from a hash of (seed, index, purpose, step)."""
+    step_col = F.lit(step) if isinstance(step, int) else step
+    text = F.concat_ws(":", F.lit(str(seed)), index.cast("string"), F.lit(purpose), step_col.cast("string"))
+    word = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
+    return (word + F.lit(0.5)) / F.lit(float(2**32))
+
+
+def _whole(u: Column, low: int, high: int) -> Column:
+    """A whole number in ``low..high`` from a uniform draw."""
+    return (F.floor(u * F.lit(high - low + 1)) + F.lit(low)).cast("int")
+
+
+def _pick(u: Column, values: list) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(u * F.lit(len(values))) + 1).cast("int"))
+
+
+def _uuid(seed: int, index: Column) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), index.cast("string"), F.lit("session")))
+    parts = [F.substring(h, a, n) for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]]
+    return F.concat_ws("-", *parts)
+
+
+def generate_session_starts(users: DataFrame, n_sessions: int, seed: int = 42) -> DataFrame:
+    """``n_sessions`` sessions, each with a uniform user of the pool, a start
+    time and an entry channel. ``users`` has user_id, user_name, user_agent, ip.
+
+    The pool is numbered 1..U in user order (the other columns break ties),
+    so the choice does not depend on how the pool is stored, and joined by
+    number; it is broadcast only when its counted size is small.
+    """
+    spark = users.sparkSession
+    columns = ["user_id", "user_name", "user_agent", "ip"]
+    order = [F.asc_nulls_last(c) for c in columns]
+    pool = dense_number(users.select(*columns), order, id_col="_pick")
+    size = pool.count()
+    if size == 0:
+        raise ValueError("the user pool is empty")
+    if size <= 1_000_000:
+        pool = F.broadcast(pool)
+    idx = F.col("id")
+    r = draw(seed, idx, "band")
+    hour = None
+    entry = None
+    for upper, hours, channel in HOUR_BANDS:
+        h = _pick(draw(seed, idx, f"hour{upper}"), hours)
+        hour = F.when(r < F.lit(upper), h) if hour is None else hour.when(r < F.lit(upper), h)
+        entry = F.when(r < F.lit(upper), F.lit(channel)) if entry is None else entry.when(r < F.lit(upper), F.lit(channel))
+    starts = spark.range(n_sessions).select(
+        idx.alias("session_index"),
+        (F.floor(draw(seed, idx, "user") * F.lit(size)) + 1).cast("long").alias("_pick"),
+        _uuid(seed, idx).alias("session"),
+        entry.alias("entry"),
+        F.make_timestamp_ntz(
+            F.lit(YEAR), F.lit(MONTH), _whole(draw(seed, idx, "day"), 1, DAYS), hour,
+            _whole(draw(seed, idx, "minute"), 0, 59), _whole(draw(seed, idx, "second"), 0, 59),
+        ).alias("start_time"),
+    )
+    return starts.join(pool, "_pick").drop("_pick")
+
+
+def _event(event_type: Column | str, url: Column, gap: Column) -> Column:
+    kind = F.lit(event_type) if isinstance(event_type, str) else event_type
+    return F.struct(kind.alias("event_type"), url.alias("url"), gap.alias("gap"))
+
+
+def _cycle_count(u: Column) -> Column:
+    """How many product cycles: each happens with probability CYCLE_P."""
+    return F.least(F.floor(F.log(u) / F.lit(math.log(CYCLE_P))), F.lit(MAX_CYCLES)).cast("int")
+
+
+def generate_events(starts: DataFrame, host: str = DEFAULT_HOST, seed: int = 42) -> DataFrame:
+    """Expand session starts into funnel events in the feed layout."""
+    idx = F.col("session_index")
+    main_entry = F.array(_event("main", F.lit(host), _whole(draw(seed, idx, "gap_main"), *ENTRY_GAP)))
+    main_next = F.when(
+        draw(seed, idx, "main_product") < F.lit(MAIN_PRODUCT_P),
+        F.array(_event("main_product", F.lit(host), _whole(draw(seed, idx, "gap_main_product"), *ENTRY_GAP))),
+    ).otherwise(F.array().cast("array<struct<event_type:string,url:string,gap:int>>"))
+    product_entry = F.array(_event("product", F.lit(host + "/product"), _whole(draw(seed, idx, "gap_product"), *ENTRY_GAP)))
+
+    def cycle(i: Column) -> Column:
+        product = _whole(draw(seed, idx, "product", i), 1, PRODUCTS)
+        url = F.concat(F.lit(host + "/product/"), product.cast("string"))
+        click = _event("click", url, _whole(draw(seed, idx, "gap_click", i), *STEP_GAP))
+        buys = draw(seed, idx, "purchase", i) < F.lit(PURCHASE_P)
+        purchase = _event("purchase", url, _whole(draw(seed, idx, "gap_purchase", i), *STEP_GAP))
+        o = draw(seed, idx, "outcome", i)
+        outcome_type = F.when(o < F.lit(OUTCOMES[0][0]), F.lit(OUTCOMES[0][1])).when(
+            o < F.lit(OUTCOMES[1][0]), F.lit(OUTCOMES[1][1])
+        ).otherwise(F.lit(OUTCOMES[2][1]))
+        outcome = _event(outcome_type, F.lit(host + "/payments"), _whole(draw(seed, idx, "gap_outcome", i), *STEP_GAP))
+        return F.when(buys, F.array(click, purchase, outcome)).otherwise(F.array(click))
+
+    cycles = _cycle_count(draw(seed, idx, "cycles"))
+    product_events = F.when(cycles > 0, F.flatten(F.transform(F.sequence(F.lit(0), cycles - 1), cycle))).otherwise(
+        F.array().cast("array<struct<event_type:string,url:string,gap:int>>")
+    )
+    by_main = F.concat(main_entry, main_next, F.when(F.size(main_next) > 0, product_events).otherwise(
+        F.array().cast("array<struct<event_type:string,url:string,gap:int>>")))
+    by_advert = F.concat(product_entry, product_events)
+    events = F.when(F.col("entry") == F.lit("main"), by_main).otherwise(by_advert)
+    # Offset of each event from the session start: the gaps of the events before it.
+    offsets = F.aggregate(
+        events,
+        F.array().cast("array<int>"),
+        lambda acc, e: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + e["gap"])),
+    )
+    with_events = starts.select("*", events.alias("_events"), offsets.alias("_ends"))
+    exploded = with_events.select("*", F.posexplode("_events").alias("_pos", "_e"))
+    before = F.when(F.col("_pos") == 0, F.lit(0)).otherwise(F.element_at("_ends", F.col("_pos")))
+    event_time = F.timestamp_add("SECOND", before, F.col("start_time"))
+    return exploded.select(
+        F.col("user_id").cast("long").alias("id"),
+        F.col("user_name").alias("user"),
+        "user_agent",
+        "ip",
+        F.col("_e.url").alias("url"),
+        "session",
+        F.col("_e.event_type").alias("event_type"),
+        wall_clock_epoch(event_time).alias("timestamp"),
+    )
+
+
+def wall_clock_epoch(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock time read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts).cast("double") / F.lit(1e6)
+
+
+def generate_event_feed(users: DataFrame, n_sessions: int, host: str = DEFAULT_HOST, seed: int = 42) -> DataFrame:
+    """Synthetic feed rows for ``n_sessions`` sessions of the pool's users."""
+    return generate_events(generate_session_starts(users, n_sessions, seed), host, seed)

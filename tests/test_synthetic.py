@@ -1,0 +1,98 @@
+"""The synthetic feed: repeatable under any partitioning, funnel-shaped,
+and distributed as its parameters say."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from clickmart.sources import synthetic
+from clickmart.sources import tables as T
+
+ENTRY_HOURS_MAIN_ONLY = {8, 9, 17, 18, 19, 20, 21, 22, 23, 0, 1}
+ADVERT_ONLY_HOURS = {2, 3, 4, 5, 6, 7}
+
+
+def _users(spark, data_root, partitions=None):
+    users = T.read_input(spark, os.path.join(data_root, "sf0.01"), "shop_users")
+    return users.repartition(partitions) if partitions else users
+
+
+def test_same_rows_for_any_partitioning(spark, data_root):
+    a = synthetic.generate_event_feed(_users(spark, data_root), 500, seed=7).collect()
+    b = synthetic.generate_event_feed(_users(spark, data_root, 5), 500, seed=7).collect()
+    def key(r):
+        return (r.session, r.timestamp, r.event_type, r.url)
+
+    assert sorted(a, key=key) == sorted(b, key=key)
+    c = synthetic.generate_event_feed(_users(spark, data_root), 500, seed=8).collect()
+    assert sorted(a, key=key) != sorted(c, key=key)
+
+
+def test_sessions_follow_the_funnel(spark, data_root):
+    rows = synthetic.generate_event_feed(_users(spark, data_root), 3000, seed=1).collect()
+    sessions = {}
+    for r in rows:
+        sessions.setdefault(r.session, []).append(r)
+    assert len(sessions) == 3000
+    for events in sessions.values():
+        events.sort(key=lambda r: r.timestamp)
+        types = [e.event_type for e in events]
+        assert len({(e.id, e.user, e.user_agent, e.ip) for e in events}) == 1
+        assert types[0] in ("main", "product")
+        if types[0] == "main":
+            assert types[1:2] in ([], ["main_product"])
+            if len(types) == 1:
+                continue
+        body = types[2:] if types[0] == "main" else types[1:]
+        i = 0
+        while i < len(body):
+            assert body[i] == "click"
+            if i + 1 < len(body) and body[i + 1] == "purchase":
+                assert body[i + 2] in ("success", "cancel", "fail")
+                assert events[-len(body) + i + 1].url == events[-len(body) + i].url
+                i += 3
+            else:
+                i += 1
+        gaps = [b.timestamp - a.timestamp for a, b in zip(events, events[1:])]
+        assert all(30 <= g <= 300 for g in gaps)
+
+
+def test_start_hours_and_channels(spark, data_root):
+    starts = synthetic.generate_session_starts(_users(spark, data_root), 4000, seed=3).collect()
+    for s in starts:
+        hour = s.start_time.hour
+        if hour in ENTRY_HOURS_MAIN_ONLY:
+            assert s.entry == "main"
+        if hour in ADVERT_ONLY_HOURS:
+            assert s.entry == "product"
+        assert s.start_time.month == 3 and s.start_time.year == 2026
+
+
+def test_distribution_matches_parameters(spark, data_root):
+    feed = synthetic.generate_event_feed(_users(spark, data_root), 20_000, seed=5)
+    stats = feed.agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session").alias("sessions"),
+        F.count_if(F.col("event_type") == "main").alias("main"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.count_if(F.col("event_type") == "success").alias("success"),
+        F.count_if(F.col("event_type") == "fail").alias("fail"),
+    ).first()
+    assert abs(stats.main / stats.sessions - 0.75) < 0.015
+    # Expected events per session: 0.75 * (1 + 0.75 * (1 + 3 * 1.66)) + 0.25 * (1 + 3 * 1.66) = 5.61.
+    assert abs(stats.events / stats.sessions - 5.609) < 0.12
+    assert abs(stats.success / stats.purchases - 0.70) < 0.03
+    assert abs(stats.fail / stats.purchases - 0.05) < 0.015
+
+
+def test_generated_feed_loads_and_feeds_the_marts(spark, data_root):
+    from clickmart.operators import marts
+    from clickmart.sources import feed
+
+    generated = synthetic.generate_event_feed(_users(spark, data_root), 2000, seed=11)
+    raw = feed.feed_to_raw(generated).withColumn("seq", F.monotonically_increasing_id())
+    by_channel = {r.inflow_type: r for r in marts.conversion_rate(raw, key="session").collect()}
+    assert by_channel["organic"].session_count + by_channel["ad"].session_count == 2000
+    assert abs(by_channel["organic"].session_count / 2000 - 0.75) < 0.04
