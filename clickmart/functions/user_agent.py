@@ -103,32 +103,32 @@ def _with_version(family: str, version: Column) -> Column:
     return F.when(version == F.lit(""), F.lit(family)).otherwise(F.concat(F.lit(family + " "), version))
 
 
-def os_family(header: Column) -> Column:
+def os_family(header: Column, rules: list[Rule] | None = None) -> Column:
     """OS family name, ``Other`` when no rule matches."""
-    return _first_match(header, OS_RULES, lambda r: F.lit(r.family.split(" ")[0] if r.family.startswith("Windows") else r.family))
+    return _first_match(header, rules or OS_RULES, lambda r: F.lit(r.family.split(" ")[0] if r.family.startswith("Windows") else r.family))
 
 
-def os_label(header: Column) -> Column:
+def os_label(header: Column, rules: list[Rule] | None = None) -> Column:
     """OS family with its version, as shown in the summary."""
-    return _first_match(header, OS_RULES, lambda r: _with_version(r.family, _version(header, r)))
+    return _first_match(header, rules or OS_RULES, lambda r: _with_version(r.family, _version(header, r)))
 
 
-def browser_family(header: Column) -> Column:
-    return _first_match(header, BROWSER_RULES, lambda r: F.lit(r.family))
+def browser_family(header: Column, rules: list[Rule] | None = None) -> Column:
+    return _first_match(header, rules or BROWSER_RULES, lambda r: F.lit(r.family))
 
 
-def browser_label(header: Column) -> Column:
-    return _first_match(header, BROWSER_RULES, lambda r: _with_version(r.family, _version(header, r)))
+def browser_label(header: Column, rules: list[Rule] | None = None) -> Column:
+    return _first_match(header, rules or BROWSER_RULES, lambda r: _with_version(r.family, _version(header, r)))
 
 
-def device_family(header: Column) -> Column:
+def device_family(header: Column, rules: list[Rule] | None = None) -> Column:
     def value(rule: Rule) -> Column:
         if not rule.groups:
             return F.lit(rule.family)
         model = F.regexp_extract(header, rule.pattern, 1)
         return F.trim(F.concat(F.lit(rule.family + " "), model)) if rule.family else F.trim(model)
 
-    return _first_match(header, DEVICE_RULES, value)
+    return _first_match(header, rules or DEVICE_RULES, value)
 
 
 def device_class(header: Column) -> Column:
@@ -140,16 +140,25 @@ def device_class(header: Column) -> Column:
     )
 
 
-def parse_headers(headers: DataFrame, column: str = "user_agent") -> DataFrame:
+def parse_headers(
+    headers: DataFrame,
+    column: str = "user_agent",
+    os_rules: list[Rule] | None = None,
+    browser_rules: list[Rule] | None = None,
+    device_rules: list[Rule] | None = None,
+) -> DataFrame:
     """Add ``device``, ``os``, ``browser`` and ``summary`` to a table of headers.
 
-    A NULL header is parsed as the empty header (desktop, Other, Other).
+    The rule lists default to the ones above and can be replaced. A NULL
+    header is parsed as the empty header (desktop, Other, Other).
     """
     h = F.coalesce(F.col(column), F.lit(""))
     return headers.select(
         F.col(column),
         device_class(h).alias("device"),
-        os_family(h).alias("os"),
-        browser_family(h).alias("browser"),
-        F.concat_ws(" / ", device_family(h), os_label(h), browser_label(h)).alias("summary"),
+        os_family(h, os_rules).alias("os"),
+        browser_family(h, browser_rules).alias("browser"),
+        F.concat_ws(
+            " / ", device_family(h, device_rules), os_label(h, os_rules), browser_label(h, browser_rules)
+        ).alias("summary"),
     )

@@ -180,3 +180,13 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
         *[field(c).alias(c) for c in LOAD_COLUMNS[1:-1]],
         field("event_timestamp").cast("timestamp_ntz").alias("event_timestamp"),
     )
+
+
+def load_events_csv(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+    """Append the CSV load files under ``path`` to the raw table, numbered
+    after its largest ``seq``, in one write."""
+    target = create_raw_table(spark, table_name)
+    rows = read_events_csv(spark, path)
+    numbered = number_rows(rows, start=next_seq(target))
+    numbered.select(*RAW_COLUMNS).write.mode("append").format("parquet").saveAsTable(table_name)
+    return spark.table(table_name)

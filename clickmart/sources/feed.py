@@ -71,16 +71,18 @@ def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFr
     return df.join(parsed, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
 
 
-def feed_to_raw(feed: DataFrame, tz: str = "UTC") -> DataFrame:
+def feed_to_raw(feed: DataFrame, tz: str = "UTC", keep_header: bool = False) -> DataFrame:
     """Feed rows in the raw layout; text is copied unchanged and the header is
-    replaced by its parsed summary. A ``seq`` column of the feed is kept."""
+    replaced by its parsed summary (kept as it is with ``keep_header``).
+    A ``seq`` column of the feed is kept."""
     enriched = join_parsed_headers(feed, "user_agent")
     seq = [F.col("seq")] if "seq" in feed.columns else []
+    agent = F.col("user_agent") if keep_header else F.col("summary")
     return enriched.select(
         *seq,
         F.col("id").cast("long").alias("user_id"),
         F.col("user").alias("user_name"),
-        F.col("summary").alias("user_agent"),
+        agent.alias("user_agent"),
         "device",
         "os",
         "browser",
@@ -92,7 +94,7 @@ def feed_to_raw(feed: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC") -> DataFrame:
+def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC", keep_header: bool = False) -> DataFrame:
     """Load every feed row (repeated deliveries included) into the raw table.
 
     Rows are numbered before the header join, in the feed's storage order,
@@ -102,7 +104,7 @@ def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC") -> Data
     target = create_raw_table(spark, table_name)
     rows = tables.spread(feed.select(*FEED_COLUMNS))
     numbered = number_rows(rows, start=next_seq(target), stable=True)
-    feed_to_raw(numbered, tz).write.mode("append").format("parquet").saveAsTable(table_name)
+    feed_to_raw(numbered, tz, keep_header).write.mode("append").format("parquet").saveAsTable(table_name)
     return spark.table(table_name)
 
 

@@ -147,3 +147,20 @@ def test_jdbc_round_trip(spark, data_root):
     back = jdbc.read_events(spark, settings, "raw_event_log")
     assert back.schema.simpleString() == source.schema.simpleString()
     assert_same_rows(back.collect(), source.collect(), "jdbc round trip")
+
+
+def test_csv_files_load_into_the_raw_table(spark, data_root, scratch_dir):
+    source = T.read_input(spark, os.path.join(data_root, "odd"), "event_log")
+    path = os.path.join(scratch_dir, "files")
+    csv_load.write_events_csv(source, path)
+    table = f"{_db(spark)}.raw"
+    loaded = csv_load.load_events_csv(spark, path, table)
+    n = source.count()
+    assert tuple(loaded.agg(F.count_distinct("seq"), F.min("seq"), F.max("seq")).first()) == (n, 1, n)
+    assert_same_rows(loaded.select(*feed.LOAD_COLUMNS).collect(), source.select(*feed.LOAD_COLUMNS).collect())
+
+
+def test_feed_ingest_can_keep_the_header(spark, data_root):
+    source = T.read_input(spark, os.path.join(data_root, "sf0.001"), "event_feed")
+    loaded = feed.ingest_event_feed(source, f"{_db(spark)}.raw", keep_header=True)
+    assert_same_rows(loaded.select("user_agent").collect(), source.select("user_agent").collect())

@@ -204,3 +204,23 @@ def test_arrival_lateness_matches_a_running_maximum(spark):
         assert r.lateness_sec == want
         if t is not None:
             newest = t if newest is None else max(newest, t)
+
+
+def test_reports_run_no_python_per_row(spark, data_root, capsys):
+    events = T.read_input(spark, os.path.join(data_root, "sf0.001"), "event_log")
+    builders = [reports.funnel_step_counts, reports.hourly_traffic, reports.purchase_to_outcome_time,
+                reports.daily_new_user_retention, approx.approx_daily_unique_users]
+    for build in builders:
+        build(events).explain(mode="formatted")
+        plan = capsys.readouterr().out
+        assert "Scan parquet" in plan
+        assert "PythonUDF" not in plan and "EvalPython" not in plan, build.__name__
+
+
+def test_replaceable_header_rules(spark):
+    from clickmart.functions.user_agent import Rule
+
+    headers = spark.createDataFrame([("ShopApp/2.3 (Tizen 7.0)",)], "user_agent string")
+    rules = [Rule(r"Tizen (\d+)\.(\d+)", "Tizen", 2)]
+    row = parse_headers(headers, os_rules=rules).first()
+    assert row.os == "Tizen" and "Tizen 7.0" in row.summary
