@@ -87,3 +87,43 @@ def number_rows(df: DataFrame, start: int = 1, id_col: str = "seq", stable: bool
         .withColumn(id_col, (F.col("_offset") + local + F.lit(start)).cast("long"))
         .drop("_part", "_mid", "_offset")
     )
+
+
+def with_next_row(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    values: list[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``next_<v>`` for every column ``v`` in ``values``: its value on the
+    next row of the same ``key`` in ``order`` (NULL on a key's last row).
+
+    ``order`` must order each key's rows totally. Rows are range-partitioned
+    on (key, order), so a key holding a large share of the rows is spread
+    over several partitions in order instead of landing in one task. Within
+    each (partition, key) piece the next row is a window ``lead``; the last
+    row of a piece takes the first row of the key's next piece, found in a
+    small table with one row per piece.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = _partition_count(df, num_partitions)
+    sort_cols = [key, *order]
+    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True)
+    in_piece = Window.partitionBy("_piece", key).orderBy(*order)
+    led = ranged.select("*", *[F.lead(v).over(in_piece).alias(f"next_{v}") for v in values],
+                        F.lead(F.lit(True)).over(in_piece).alias("_has_next"))
+    firsts = ranged.groupBy("_piece", key).agg(
+        F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
+    )
+    # One row per (piece, key): the key's next piece and its first row.
+    following = firsts.select(
+        key,
+        "_piece",
+        F.lead("_first").over(Window.partitionBy(key).orderBy("_piece")).alias("_carry"),
+    )
+    joined = led.join(following, [key, "_piece"], "left")
+    at_end = F.col("_has_next").isNull()
+    filled = [F.when(at_end, F.col(f"_carry.{v}")).otherwise(F.col(f"next_{v}")).alias(f"next_{v}") for v in values]
+    return joined.select(*df.columns, *filled)

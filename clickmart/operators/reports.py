@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmart import DEFAULT_HOST
 from clickmart.functions.expressions import MICROS_PER_SECOND, is_event, page_type, percent, round2
+from clickmart.operators.keys import with_next_row
 from clickmart.operators.marts import conversion_totals
 from clickmart.operators.sessions import AD, ORGANIC, session_facts, user_session_summary, with_session
 
@@ -306,14 +307,21 @@ def daily_new_user_retention(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def purchase_to_outcome_time(events: DataFrame) -> DataFrame:
-    """Seconds from a purchase to the payment outcome that directly follows it."""
-    timed = with_session(events, "session").where(F.col("event_timestamp").isNotNull())
-    order = Window.partitionBy("session").orderBy("event_timestamp", "seq")
-    paired = timed.select(
+    """Seconds from a purchase to the payment outcome that directly follows it.
+
+    The next row of each session is found without sorting any session in a
+    single task (see ``with_next_row``), so one very large session is spread
+    over many tasks.
+    """
+    timed = with_session(events, "session").where(F.col("event_timestamp").isNotNull()).select(
+        "session", "event_timestamp", "seq", "event_type"
+    )
+    ordered = with_next_row(timed, "session", ["event_timestamp", "seq"], ["event_type", "event_timestamp"])
+    paired = ordered.select(
         "event_type",
         "event_timestamp",
-        F.lead("event_type").over(order).alias("next_type"),
-        F.lead("event_timestamp").over(order).alias("next_time"),
+        F.col("next_event_type").alias("next_type"),
+        F.col("next_event_timestamp").alias("next_time"),
     ).where(is_event("event_type", "purchase") & F.col("next_type").isin("success", "cancel", "fail"))
     micros = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("next_time"))
     per_outcome = paired.groupBy(F.col("next_type").alias("outcome")).agg(

@@ -224,3 +224,23 @@ def test_replaceable_header_rules(spark):
     rules = [Rule(r"Tizen (\d+)\.(\d+)", "Tizen", 2)]
     row = parse_headers(headers, os_rules=rules).first()
     assert row.os == "Tizen" and "Tizen 7.0" in row.summary
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_next_row_across_pieces(spark, partitions):
+    import random
+
+    from clickmart.operators.keys import with_next_row
+
+    # Made-up rows: one key holds most rows, so it spans several pieces.
+    rnd = random.Random(3)
+    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(20)}", rnd.randrange(500), i, f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t int, seq int, v string")
+    got = {r.seq: (r.next_v, r.next_t) for r in with_next_row(df, "k", ["t", "seq"], ["v", "t"], num_partitions=partitions).collect()}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for key_rows in by_key.values():
+        key_rows.sort(key=lambda r: (r[1], r[2]))
+        for a, b in zip(key_rows, key_rows[1:] + [None]):
+            assert got[a[2]] == ((b[3], b[1]) if b else (None, None))
