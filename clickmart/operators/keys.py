@@ -102,28 +102,31 @@ def with_next_row(
     ``order`` must order each key's rows totally. Rows are range-partitioned
     on (key, order), so a key holding a large share of the rows is spread
     over several partitions in order instead of landing in one task. Within
-    each (partition, key) piece the next row is a window ``lead``; the last
-    row of a piece takes the first row of the key's next piece, found in a
-    small table with one row per piece.
+    each (partition, key) piece the next row is a window ``lead``. Only the
+    first key of a partition can continue a key from an earlier partition, so
+    the last row of a piece looks up the first row of the next non-empty
+    partition in a table with one row per partition, which is broadcast.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = _partition_count(df, num_partitions)
     sort_cols = [key, *order]
+    # The checkpoint pins each row's partition number, which both uses below
+    # must agree on.
     ranged = df.repartitionByRange(n, *sort_cols).withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True)
     in_piece = Window.partitionBy("_piece", key).orderBy(*order)
     led = ranged.select("*", *[F.lead(v).over(in_piece).alias(f"next_{v}") for v in values],
                         F.lead(F.lit(True)).over(in_piece).alias("_has_next"))
-    firsts = ranged.groupBy("_piece", key).agg(
-        F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
+    firsts = ranged.groupBy("_piece").agg(
+        F.min_by(F.struct(F.col(key).alias("_key"), *values), F.struct(*sort_cols)).alias("_first")
     )
-    # One row per (piece, key): the key's next piece and its first row.
-    following = firsts.select(
-        key,
-        "_piece",
-        F.lead("_first").over(Window.partitionBy(key).orderBy("_piece")).alias("_carry"),
-    )
-    joined = led.join(following, [key, "_piece"], "left")
-    at_end = F.col("_has_next").isNull()
-    filled = [F.when(at_end, F.col(f"_carry.{v}")).otherwise(F.col(f"next_{v}")).alias(f"next_{v}") for v in values]
+    # At most n rows (one per partition), so the single-partition window and
+    # the broadcast are bounded by the partition count, not by the data.
+    following = firsts.select("_piece", F.lead("_first").over(Window.orderBy("_piece")).alias("_carry"))
+    joined = led.join(F.broadcast(following), "_piece", "left")
+    carried = F.col("_has_next").isNull() & F.col("_carry._key").eqNullSafe(F.col(key))
+    filled = [
+        F.when(F.col("_has_next").isNotNull(), F.col(f"next_{v}")).when(carried, F.col(f"_carry.{v}")).alias(f"next_{v}")
+        for v in values
+    ]
     return joined.select(*df.columns, *filled)

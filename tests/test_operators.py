@@ -213,7 +213,8 @@ def test_reports_run_no_python_per_row(spark, data_root, capsys):
     for build in builders:
         build(events).explain(mode="formatted")
         plan = capsys.readouterr().out
-        assert "Scan parquet" in plan
+        # The input is read from Parquet, or from a checkpoint of it.
+        assert "Scan parquet" in plan or "Scan ExistingRDD" in plan, build.__name__
         assert "PythonUDF" not in plan and "EvalPython" not in plan, build.__name__
 
 
@@ -244,3 +245,25 @@ def test_next_row_across_pieces(spark, partitions):
         key_rows.sort(key=lambda r: (r[1], r[2]))
         for a, b in zip(key_rows, key_rows[1:] + [None]):
             assert got[a[2]] == ((b[3], b[1]) if b else (None, None))
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 32])
+def test_next_row_with_nulls(spark, partitions):
+    import random
+
+    from clickmart.operators.keys import with_next_row
+
+    # Made-up rows with null keys and null order values; nulls sort first.
+    rnd = random.Random(11)
+    keys = ["hot"] * 6 + ["a", "b", None]
+    rows = [(rnd.choice(keys), None if rnd.random() < 0.1 else rnd.randrange(50), i, f"v{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, t int, seq int, v string")
+    got = {r.seq: r.next_v for r in with_next_row(df, "k", ["t", "seq"], ["v"], num_partitions=partitions).collect()}
+    assert len(got) == len(rows)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for key_rows in by_key.values():
+        key_rows.sort(key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        for a, b in zip(key_rows, key_rows[1:] + [None]):
+            assert got[a[2]] == (b[3] if b else None)
