@@ -6,6 +6,11 @@ smallest label of its users, every user the smallest label of its sessions,
 until no label changes. Each round is two grouped aggregations over the
 distinct (user, session) edges, so no pairs of users are ever formed, and
 the labels are checkpointed every round to keep the plan short.
+
+A label is always a user id of the same group, so each round also lets a
+user take its label's own label (pointer jumping). Propagation alone needs
+as many rounds as the longest chain of linked users; with the jump a chain
+settles in a number of rounds that grows with the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -28,12 +33,20 @@ def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     for _ in range(max_rounds):
         session_label = edges.join(labels, "user_id").groupBy("session").agg(F.min("label").alias("label"))
         offered = edges.join(session_label, "session").groupBy("user_id").agg(F.min("label").alias("offer"))
+        proposed = labels.join(offered, "user_id", "left").select(
+            "user_id",
+            F.least("label", F.coalesce("offer", "label")).alias("proposed"),
+            F.col("label").alias("old"),
+        )
+        # Many users share a group's label, so this join key is hot; the other
+        # side has one row per key and adaptive skew handling splits the hot side.
+        via = labels.select(F.col("user_id").alias("_via"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(offered, "user_id", "left")
+            proposed.join(via, proposed["proposed"] == via["_via"], "left")
             .select(
                 "user_id",
-                F.least("label", F.coalesce("offer", "label")).alias("new"),
-                F.col("label").alias("old"),
+                F.least("proposed", F.coalesce("_jump", "proposed")).alias("new"),
+                "old",
             )
             .checkpoint(eager=True)
         )

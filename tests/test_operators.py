@@ -113,6 +113,16 @@ def test_identity_groups_chain(spark):
     assert got == {5: (1, 4), 3: (1, 4), 9: (1, 4), 1: (1, 4), 7: (7, 1)}
 
 
+def test_identity_groups_long_chain_settles_quickly(spark):
+    # Made-up chain of 300 users, each linked to the next by a shared session,
+    # with ids running against the chain so the smallest id starts at one end.
+    n = 300
+    rows = [(n - k, f"s{k}") for k in range(n)] + [(n - k - 1, f"s{k}") for k in range(n - 1)]
+    edges = spark.createDataFrame(rows, "user_id long, session string")
+    got = {r.user_id: r.group_id for r in identity.connected_groups(edges, max_rounds=30).collect()}
+    assert got == {u: 1 for u in range(1, n + 1)}
+
+
 def test_estimates_within_tolerance(spark, data_root):
     events = T.read_input(spark, os.path.join(data_root, "sf0.1"), "event_log")
     est = {r.day: r for r in approx.approx_daily_unique_users(events).collect()}
