@@ -9,7 +9,7 @@ each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import elapsed_micros, is_event
@@ -89,8 +89,10 @@ def user_session_summary(events: DataFrame, key: str = "session") -> DataFrame:
     """Per (user, session): the session's full size and success flag, and the
     user's own rows and success rows in it.
 
-    Rows are first combined per (session, user); the session totals are then a
-    window over those few rows per session, not over raw events.
+    Rows are first combined per (session, user); the session totals are an
+    aggregation of those rows, combined map-side, and joined back on the
+    session. A session shared by very many users is then split by adaptive
+    skew-join handling instead of being sorted in one task.
     """
     per_user = with_session(events, key).groupBy(
         F.col("user_id").cast("long").alias("user_id"), key
@@ -98,12 +100,15 @@ def user_session_summary(events: DataFrame, key: str = "session") -> DataFrame:
         F.count(F.lit(1)).alias("user_events"),
         F.count_if(is_event("event_type", "success")).alias("user_success_events"),
     )
-    w = Window.partitionBy(key)
-    return per_user.select(
+    totals = per_user.groupBy(key).agg(
+        F.sum("user_events").alias("_session_events"),
+        F.max("user_success_events").alias("_session_success"),
+    )
+    return per_user.join(totals, key).select(
         "user_id",
         key,
-        F.sum("user_events").over(w).cast("long").alias("session_events"),
-        F.when(F.max("user_success_events").over(w) > 0, F.lit(1)).otherwise(F.lit(0)).alias("has_success"),
+        F.col("_session_events").cast("long").alias("session_events"),
+        F.when(F.col("_session_success") > 0, F.lit(1)).otherwise(F.lit(0)).alias("has_success"),
         F.col("user_success_events").cast("long"),
         F.col("user_events").cast("long"),
     )
