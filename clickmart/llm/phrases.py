@@ -75,7 +75,7 @@ def places(docs: DataFrame, id_col: str, text_col: str, anchored: DataFrame, lon
     inside = (F.col("start") >= 0) & (F.col("start") + F.size("words") <= F.col("n_words"))
     return (
         hits.where(F.col("phrase").isNull() | inside)
-        .withColumn("found", F.when(F.col("phrase").isNotNull(), F.slice("_near", F.col("start") - F.col("_low") + 1, F.size("words"))))
+        .withColumn("found", F.when(F.col("phrase").isNotNull(), F.slice("_near", F.greatest(F.col("start") - F.col("_low"), F.lit(0)) + 1, F.size("words"))))
         .drop("_at", "_low", "_near", "_pos", "word", "offset")
     )
 
