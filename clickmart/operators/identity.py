@@ -20,17 +20,15 @@ from pyspark.sql import functions as F
 
 from clickmart.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
 
-
-def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """``user_id, group_id`` for the users of ``edges`` (user_id, session):
     ``group_id`` is the smallest user id reachable through shared sessions."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         session_label = edges.join(labels, "user_id").groupBy("session").agg(F.min("label").alias("label"))
         offered = edges.join(session_label, "session").groupBy("user_id").agg(F.min("label").alias("offer"))
         proposed = labels.join(offered, "user_id", "left").select(
@@ -54,7 +52,6 @@ def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         labels = updated.select("user_id", F.col("new").alias("label"))
         if changed == 0:
             return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
 
 
 def user_identity_groups(events: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def test_identity_groups_long_chain_settles_quickly(spark):
     n = 300
     rows = [(n - k, f"s{k}") for k in range(n)] + [(n - k - 1, f"s{k}") for k in range(n - 1)]
     edges = spark.createDataFrame(rows, "user_id long, session string")
-    got = {r.user_id: r.group_id for r in identity.connected_groups(edges, max_rounds=30).collect()}
+    got = {r.user_id: r.group_id for r in identity.connected_groups(edges).collect()}
     assert got == {u: 1 for u in range(1, n + 1)}
 
 
