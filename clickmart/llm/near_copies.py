@@ -29,6 +29,7 @@ from clickmart.operators.identity import connected_groups
 from clickmart.sources.tables import ensure_checkpoint_dir, read_input
 
 CELLS = 1 << 18  # of the table of counts: 1 MB at any corpus size
+MARKS = 1 << 22  # of the bitmap of texts to check: 512 kB
 SLICES = 16
 MOST_SHARED = 3  # the longest prefixes ask for so many shared shingles
 CHECK_COST = 50  # of checking a candidate, in entries read
@@ -52,27 +53,36 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _loads(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all texts fall in each cell, sent by tasks in slices."""
+def _sum_cells(rows: DataFrame, count, cells: int) -> np.ndarray:
+    """Add up one array of ``cells`` numbers over all rows. ``count(array, batch)`` adds a
+    batch; each task sends its array in slices, and only their sums reach the driver."""
 
-    def count(batches):
-        loads = np.zeros(CELLS, dtype=np.int64)
+    def task(batches):
+        total = np.zeros(cells, dtype="<i8")
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0), width):
-                np.add.at(loads, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
-        parts = [x.astype("<i8").tobytes() for x in np.split(loads, SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "loads"])
+            count(total, batch)
+        parts = [x.tobytes() for x in np.split(total, SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "cells"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, "<i8") for x in table.column("loads").to_pylist())
-        return pa.table({"slice": table.column("slice")[:1], "loads": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(x, "<i8") for x in table.column("cells").to_pylist())
+        return pa.table({"slice": table.column("slice")[:1], "cells": pa.array([total.tobytes()], pa.binary())})
+
+    kind = "slice int, cells binary"
+    sums = np.zeros((SLICES, cells // SLICES), dtype=np.int64)
+    for r in rows.mapInArrow(task, kind).groupBy("slice").applyInArrow(add, kind).collect():
+        sums[r.slice] = np.frombuffer(r.cells, "<i8")
+    return sums.reshape(-1)
+
+
+def _loads(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall in each cell."""
+
+    def count(loads, batch):
+        for shingles in shingle_sets(batch.column(0), width):
+            np.add.at(loads, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
 
-    kind = "slice int, loads binary"
-    rows = docs.select("text").mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect()
-    loads = np.zeros((SLICES, CELLS // SLICES), dtype=np.int64)
-    for r in rows:
-        loads[r.slice] = np.frombuffer(r.loads, "<i8")
-    return loads.reshape(-1)
+    return _sum_cells(docs.select("text"), count, CELLS)
 
 
 def prefix(shingles: np.ndarray, loads: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
@@ -114,39 +124,43 @@ def group_near_copies(
     nodes = docs.mapInArrow(describe, "doc_id long, n long, node long").checkpoint()
 
     def list_prefixes(batches):
+        seen = set()
         for batch in batches:
-            seen, columns = set(), ([], [], [], [])
+            columns = ([], [], [], [])
             for s in shingle_sets(batch.column(0), width):
                 if len(s) and (node := _node(s)) not in seen:
                     seen.add(node)
                     first, shared = prefix(s, loads, usual, percent)
                     for column, x in zip(columns, (first.view(np.int64), node, len(s), shared), strict=True):
                         column.append(np.full(len(first), x) if np.isscalar(x) else x)
-            if seen:
+            if columns[0]:
                 arrays = [np.concatenate(c) for c in columns]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(arrays[0]), pa.array(arrays[1]), pa.array(arrays[2] * 4 + arrays[3])], names=["shingle", "node", "sizes"]
                 )
 
-    # Size and shared count travel as one number. Copies in one batch are listed once;
-    # the grouping joins those of a task before it sends them.
+    # Size and shared count travel as one number. Copies within a task are listed once,
+    # so a text that many rows have adds one entry per task to a list.
     entries = docs.select("text").mapInArrow(list_prefixes, "shingle long, node long, sizes long")
-    entries = entries.groupBy("shingle", "node").agg(F.first("sizes").alias("sizes"))
+    entries = entries.repartition("shingle").groupBy("shingle", "node").agg(F.first("sizes").alias("sizes"))
     of_list = Window.partitionBy("shingle")
     lists = (
         entries.withColumn("n_nodes", F.count(F.lit(1)).over(of_list))
         .where(F.col("n_nodes") > 1)
-        .select("shingle", "node", F.shiftright("sizes", 2).alias("n"), F.col("sizes").bitwiseAND(3).alias("shared"))
+        .select("shingle", "node", F.shiftright("sizes", 2).alias("n"), _prefix_length(percent).alias("length"))
         .checkpoint()
     )
 
     by_size = of_list.orderBy("n", "node")
-    # Two partners in each list: the next smaller text, and one that all share.
-    near = F.struct(F.lag("node").over(by_size).alias("other"), F.lag("n").over(by_size).alias("m"))
-    hub = F.struct(F.min("node").over(of_list).alias("other"), F.min_by("n", "node").over(of_list).alias("m"))
-    few = lists.select("node", "n", near.alias("near"), hub.alias("hub")).select("node", "n", F.explode(F.array("near", "hub")).alias("x"))
-    few = few.select("node", "n", "x.other", "x.m").where((F.col("other") != F.col("node")) & _sizes_allow(percent))
-    pairs = _ordered(few).distinct()
+    # Two partners in each list: the next smaller text, and one that all share. Real links
+    # share many lists, and most of these name the same partner.
+    near = F.struct(*[F.lag(a).over(by_size).alias(b) for a, b in _PARTNER.items()])
+    hub = F.struct(*[F.min_by(a, "node").over(of_list).alias(b) for a, b in _PARTNER.items()])
+    few = lists.select("node", "n", "length", near.alias("near"), hub.alias("hub"))
+    few = few.select("node", "n", "length", F.inline(F.array_distinct(F.array("near", "hub")))).where("other != node")
+    few = few.withColumn("least", _least_common(percent)).where(_sizes_allow(percent))
+    pairs = _ordered(few).groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min("least").alias("least"))
+    pairs = pairs.where(F.col("common") * 4 >= F.col("least")).select("node", "other").checkpoint()
     links = _check(docs, nodes, pairs, width, percent)
     groups = _groups(links)
 
@@ -154,10 +168,11 @@ def group_near_copies(
     placed = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_lists = placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("shingle")
     placed = placed.join(open_lists, "shingle").checkpoint()
-    other = placed.select("shingle", *[F.col(a).alias(b) for a, b in (("node", "other"), ("n", "m"), ("shared", "shared2"), ("group", "group2"))])
+    other = placed.select("shingle", *[F.col(a).alias(b) for a, b in (_PARTNER | {"group": "group2"}).items()])
     rest = placed.join(other, "shingle").where((F.col("node") < F.col("other")) & (F.col("group") != F.col("group2")) & _sizes_allow(percent))
-    rest = rest.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min(F.least("shared", "shared2")).alias("least"))
-    rest = rest.where(F.col("common") >= F.col("least")).select("node", "other").join(pairs, ["node", "other"], "left_anti")
+    # All lists that two such nodes share are open, so this counts all they share.
+    rest = rest.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min(_least_common(percent)).alias("least"))
+    rest = rest.where("common >= least").select("node", "other").join(pairs, ["node", "other"], "left_anti").checkpoint()
     more = _check(docs, nodes, rest, width, percent)
     if more.limit(1).count():
         groups = _groups(links.union(more))
@@ -174,8 +189,26 @@ def _sizes_allow(percent: int):
     return F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
 
 
+_PARTNER = {"node": "other", "n": "m", "length": "length2"}
+
+
+def _prefix_length(percent: int):
+    """Length of a listed prefix, from the packed sizes."""
+    n, shared = F.shiftright("sizes", 2), F.col("sizes").bitwiseAND(3)
+    return n - F.ceil(n * percent / 100) + shared
+
+
+def _least_common(percent: int):
+    """How many shingles two prefixes must share for the sets to reach the threshold.
+
+    Sets of n and m shingles need ``overlap`` common ones. So their prefixes of n - overlap + k
+    and m - overlap + k shingles have k in common at least."""
+    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    return F.greatest(F.lit(1), F.least(F.col("length") - F.col("n"), F.col("length2") - F.col("m")) + overlap)
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"), "least")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -186,15 +219,23 @@ def _groups(links: DataFrame) -> DataFrame:
 
 def _check(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    pairs = pairs.checkpoint()
     asked = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     # One text stands for all with the same set: that of the smallest id.
-    chosen = nodes.join(asked, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = nodes.join(asked, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+
+    # Most texts aren't asked for. A bitmap of fixed size keeps nearly all of them from
+    # being sent; the join settles the rest.
+    def mark(marks, batch):
+        marks[batch.column(0).to_numpy() % MARKS] = 1
+
+    marks = np.packbits(_sum_cells(chosen.select("node"), mark, MARKS) > 0)
 
     def with_node(batches):
+        marked = np.unpackbits(marks).astype(bool)
         for batch in batches:
-            of = pa.array([_node(s) for s in shingle_sets(batch.column(1), width)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), of, batch.column(1)], names=["doc_id", "node", "text"])
+            of = np.array([_node(s) for s in shingle_sets(batch.column(1), width)], dtype=np.int64)
+            row = pa.RecordBatch.from_arrays([batch.column(0), pa.array(of), batch.column(1)], names=["doc_id", "node", "text"])
+            yield row.filter(pa.array(marked[of % MARKS]))
 
     texts = docs.mapInArrow(with_node, "doc_id long, node long, text string")
     same = (texts["node"] == chosen["node"]) & texts["doc_id"].eqNullSafe(chosen["doc_id"])
