@@ -20,11 +20,6 @@ PAGE_PAYMENTS = "payments"
 MICROS_PER_SECOND = 1_000_000
 
 
-def flag(cond: Column) -> Column:
-    """1 where ``cond`` holds, else 0; a NULL condition gives 0."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def is_event(col: Column | str, event_type: str) -> Column:
     """Exact, case-sensitive event-type match that is never NULL."""
     c = F.col(col) if isinstance(col, str) else col
@@ -63,8 +58,8 @@ def round2(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast("decimal(38,0)")
     d = F.nullif(denominator.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
-    scaled = (n * F.lit(200) + d).cast("decimal(38,0)")
-    q = F.floor(scaled / (d * F.lit(2))).cast("decimal(38,0)")
+    # Whole-number division: a decimal quotient would itself be rounded first.
+    q = F.call_function("div", n * F.lit(200) + d, d * F.lit(2)).cast("decimal(38,0)")
     return (q / F.lit(100)).cast("decimal(20,2)")
 
 
@@ -74,8 +69,13 @@ def percent(count: Column, total: Column) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (timestamps with or without zone)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end``, both wall-clock times without a zone.
+
+    They are subtracted as they are, so the session's zone and its clock changes
+    play no part.
+    """
+    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return (span.cast("interval second").cast("decimal(20,6)") * F.lit(MICROS_PER_SECOND)).cast("long")
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:

@@ -1,25 +1,17 @@
-WITH ranked AS (
-    SELECT session, user_id, event_type,
-           ROW_NUMBER() OVER (PARTITION BY session ORDER BY event_timestamp ASC NULLS LAST, seq) AS rn
-    FROM event_log WHERE session IS NOT NULL
-), firsts AS (
-    SELECT session, user_id, CASE WHEN event_type = 'main' THEN 'organic' ELSE 'ad' END AS inflow_type
-    FROM ranked WHERE rn = 1
-), outcomes AS (
-    SELECT session,
-           COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
-           COUNT(*) FILTER (WHERE event_type = 'success') AS success_count
-    FROM event_log WHERE session IS NOT NULL GROUP BY session
-), totals AS (
-    SELECT f.inflow_type, COUNT(DISTINCT f.user_id) AS user_count, COUNT(*) AS session_count,
-           SUM(o.purchase_count) AS purchase_count, SUM(o.success_count) AS success_count
-    FROM firsts f JOIN outcomes o USING (session) GROUP BY f.inflow_type
+SELECT CASE WHEN opening = 'main' THEN 'organic' ELSE 'ad' END AS inflow_type,
+       COUNT(DISTINCT visitor) AS user_count,
+       COUNT(*) AS session_count,
+       CAST(SUM(bought) AS BIGINT) AS purchase_count,
+       CAST(CAST((20000 * SUM(bought) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS purchase_rate,
+       CAST(SUM(paid) AS BIGINT) AS success_count,
+       CAST(CAST((20000 * SUM(paid) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS success_rate
+FROM (
+    SELECT FIRST(event_type ORDER BY event_timestamp NULLS LAST, seq) AS opening,
+           FIRST(user_id ORDER BY event_timestamp NULLS LAST, seq) AS visitor,
+           COUNT_IF(event_type = 'purchase') AS bought,
+           COUNT_IF(event_type = 'success') AS paid
+    FROM event_log
+    WHERE session IS NOT NULL
+    GROUP BY session
 )
-SELECT inflow_type,
-       CAST(user_count AS BIGINT) AS user_count,
-       CAST(session_count AS BIGINT) AS session_count,
-       CAST(purchase_count AS BIGINT) AS purchase_count,
-       CAST(CAST((20000 * CAST(purchase_count AS HUGEINT) + session_count) // (2 * session_count) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS purchase_rate,
-       CAST(success_count AS BIGINT) AS success_count,
-       CAST(CAST((20000 * CAST(success_count AS HUGEINT) + session_count) // (2 * session_count) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS success_rate
-FROM totals
+GROUP BY inflow_type

@@ -64,5 +64,8 @@ def user_identity_groups(events: DataFrame) -> DataFrame:
     assigned = users.join(groups, "user_id", "left").select(
         "user_id", F.coalesce("group_id", "user_id").alias("group_id")
     )
-    sizes = assigned.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    # Written out, both sides of the join are plain exchanges, which adaptive
+    # execution splits where one group holds most users.
+    assigned = assigned.checkpoint()
+    sizes = assigned.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size")).checkpoint()
     return assigned.join(sizes, "group_id").select("user_id", "group_id", "group_size")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart import DEFAULT_HOST
-from clickmart.functions.expressions import MICROS_PER_SECOND, is_event, page_type, percent, round2
+from clickmart.functions.expressions import MICROS_PER_SECOND, elapsed_micros, is_event, page_type, percent, round2
 from clickmart.operators.keys import with_next_row
 from clickmart.operators.marts import conversion_totals
 from clickmart.operators.sessions import AD, ORGANIC, session_facts, user_session_summary, with_session
@@ -94,7 +94,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def product_number(url: F.Column, host: str = DEFAULT_HOST) -> F.Column:
     """The product number of an exact ``host/product/<digits>`` URL, else NULL."""
-    pattern = "^" + host.replace(".", "\\.") + "/product/([0-9]+)$"
+    pattern = "^" + host.replace(".", "\\.") + "/product/([0-9]+)\\z"
     return F.when(url.rlike(pattern), F.regexp_extract(url, pattern, 1).try_cast("long"))
 
 
@@ -323,7 +323,7 @@ def purchase_to_outcome_time(events: DataFrame) -> DataFrame:
         F.col("next_event_type").alias("next_type"),
         F.col("next_event_timestamp").alias("next_time"),
     ).where(is_event("event_type", "purchase") & F.col("next_type").isin("success", "cancel", "fail"))
-    micros = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("next_time"))
+    micros = elapsed_micros(F.col("event_timestamp"), F.col("next_time"))
     per_outcome = paired.groupBy(F.col("next_type").alias("outcome")).agg(
         _count().alias("pairs"),
         F.sum(micros.cast("decimal(38,0)")).alias("_micros"),

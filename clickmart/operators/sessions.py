@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import elapsed_micros, is_event
+from clickmart.sources.tables import ensure_checkpoint_dir
 
 ORGANIC = "organic"
 AD = "ad"
@@ -91,19 +92,21 @@ def user_session_summary(events: DataFrame, key: str = "session") -> DataFrame:
 
     Rows are first combined per (session, user); the session totals are an
     aggregation of those rows, combined map-side, and joined back on the
-    session. A session shared by very many users is then split by adaptive
-    skew-join handling instead of being sorted in one task.
+    session. Both are written out before the join: its sides are then plain
+    exchanges, the only kind that adaptive execution splits where very many
+    users share one session.
     """
+    ensure_checkpoint_dir(events.sparkSession)
     per_user = with_session(events, key).groupBy(
         F.col("user_id").cast("long").alias("user_id"), key
     ).agg(
         F.count(F.lit(1)).alias("user_events"),
         F.count_if(is_event("event_type", "success")).alias("user_success_events"),
-    )
+    ).checkpoint()
     totals = per_user.groupBy(key).agg(
         F.sum("user_events").alias("_session_events"),
         F.max("user_success_events").alias("_session_success"),
-    )
+    ).checkpoint()
     return per_user.join(totals, key).select(
         "user_id",
         key,

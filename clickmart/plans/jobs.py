@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from clickmart.functions.user_agent import parse_headers
 from clickmart.operators import approx, arrival, identity, quality, reports, sessions, staging
 from clickmart.plans import warehouse
-from clickmart.sources import csv_load, feed, jdbc, synthetic
+from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
+from clickmart.sources.tables import run_database
 from clickmart.streaming import feed as streams
 
 EVENT_LOG = "event_log"
@@ -30,13 +31,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_input(spark, data_dir, EVENT_LOG)
 
 
-def run_database(spark: SparkSession, purpose: str) -> str:
-    """Create and return a database of its own for one run of a load job."""
-    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name}")
-    return name
-
-
 # --- loads -----------------------------------------------------------------
 
 
@@ -203,13 +197,6 @@ def upsert_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.replace_table(staging.upsert_sessions(keys, arriving), "sessions_extended", db)
 
 
-def generate_event_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic feed for the user pool, as many sessions as the raw table holds."""
-    users = T.read_input(spark, data_dir, SHOP_USERS)
-    n_sessions = _log(spark, data_dir).where(F.col("session").isNotNull()).select("session").distinct().count()
-    return synthetic.generate_event_feed(users, n_sessions)
-
-
 def duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_deliveries(T.read_input(spark, data_dir, EVENT_FEED))
 

@@ -1,8 +1,8 @@
 """Warehouse jobs: raw event table to dimensions, staging and marts.
 
 Each job takes a ``SparkSession`` and the folder holding the input tables,
-stores what it builds as catalog tables (replacing earlier versions) and
-returns the stored result. Staging is written once and read back, so the
+stores what it builds as catalog tables in a database made for the run, and
+returns the stored result. ``build_warehouse`` takes the database to rebuild. Staging is written once and read back, so the
 marts share one materialised, lineage-free input.
 """
 
@@ -33,17 +33,21 @@ def store_sessions_and_staging(
 
 def build_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the user dimension."""
-    return T.replace_table(staging.build_users(raw_events(spark, data_dir)), T.USERS)
+    return T.replace_table(staging.build_users(raw_events(spark, data_dir)), T.USERS, T.run_database(spark, "users"))
 
 
 def build_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the session key table."""
-    return T.replace_table(staging.build_sessions(raw_events(spark, data_dir)), T.SESSIONS)
+    """Store the session keys and the staging table that uses them; return the keys.
+
+    Keys shift when sessions are added, so the two are always rebuilt together.
+    """
+    sessions, _ = store_sessions_and_staging(raw_events(spark, data_dir), database=T.run_database(spark, "sessions"))
+    return sessions
 
 
 def build_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session keys and the staging table; return staging."""
-    _, stage = store_sessions_and_staging(raw_events(spark, data_dir))
+    _, stage = store_sessions_and_staging(raw_events(spark, data_dir), database=T.run_database(spark, "staging"))
     return stage
 
 
@@ -60,18 +64,19 @@ def user_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the one built from staging, without rebuilding sessions and staging.
     """
     mart = marts.user_pattern(raw_events(spark, data_dir), key="session")
-    return T.replace_table(mart, T.MART_USER_PATTERN)
+    return T.replace_table(mart, T.MART_USER_PATTERN, T.run_database(spark, "mart"))
 
 
 def conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the entry-channel conversion mart."""
     mart = marts.conversion_rate(raw_events(spark, data_dir), key="session")
-    return T.replace_table(mart, T.MART_CONVERSION_RATE)
+    return T.replace_table(mart, T.MART_CONVERSION_RATE, T.run_database(spark, "mart"))
 
 
 def error_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payment-failure mart; return it sorted, highest rate first."""
-    stored = T.replace_table(marts.error_rate(raw_events(spark, data_dir), key="session"), T.MART_ERROR_RATE)
+    mart = marts.error_rate(raw_events(spark, data_dir), key="session")
+    stored = T.replace_table(mart, T.MART_ERROR_RATE, T.run_database(spark, "mart"))
     return marts.sort_by_error_rate(stored)
 
 
@@ -83,7 +88,7 @@ def error_rate_with_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_session_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session-duration mart; return it sorted, shortest first."""
     mart = marts.avg_session_duration(raw_events(spark, data_dir), key="session")
-    stored = T.replace_table(mart, T.MART_AVG_SESSION_DURATION)
+    stored = T.replace_table(mart, T.MART_AVG_SESSION_DURATION, T.run_database(spark, "mart"))
     return stored.orderBy(
         F.asc_nulls_last("avg_session_duration_sec"), F.asc_nulls_last("device"), F.asc_nulls_last("browser")
     )
@@ -116,4 +121,4 @@ def build_warehouse(raw: DataFrame, host: str = DEFAULT_HOST, database: str | No
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the raw event table."""
-    return build_warehouse(raw_events(spark, data_dir))
+    return build_warehouse(raw_events(spark, data_dir), database=T.run_database(spark, "warehouse"))

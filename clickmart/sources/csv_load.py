@@ -19,19 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.keys import number_rows
-from clickmart.sources.tables import spread
 from clickmart.sources.feed import LOAD_COLUMNS, RAW_COLUMNS, create_raw_table, next_seq
+from clickmart.sources.tables import ensure_checkpoint_dir, spread
 
 FIELD_COUNT = len(LOAD_COLUMNS)
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-PLAIN = r'[^,"]*+'
+PLAIN = r'(?!")[^,]*+'
 FIELD = f"(?:{QUOTED}|{PLAIN})"
 # Applied to "," + record, so every field, the first included, follows a comma
 # and no match is empty.
 WELL_FORMED = f"^(?:,{FIELD})++\\z"
 NEXT_FIELD = f",({FIELD})"
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# One record of a file with its line end. Text after a closing quote stays in the
+# record, which makes it malformed.
+_FILE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+|\z)|(?!")[^,\n]*+)'
+RECORD = rf"{_FILE_FIELD}(?:,{_FILE_FIELD})*+(?:\n|\z)"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -100,14 +104,15 @@ def load_csv_batches(records: DataFrame, table_name: str, quarantine_table: str)
     """Append the valid records to the raw table and the rest to the quarantine.
 
     Valid rows are numbered after the table's largest ``seq`` and written in
-    one append; parsing is a narrow map over the scan, so recomputed tasks
-    number their rows the same way.
+    one append. The parsed records are written out first, so each is parsed
+    once and a recomputed task numbers its rows the same way.
     """
     spark = records.sparkSession
-    target = create_raw_table(spark, table_name)
-    parsed = parse_records(spread(records))
+    create_raw_table(spark, table_name)
+    ensure_checkpoint_dir(spark)
+    parsed = parse_records(spread(records)).checkpoint()
     rows = parsed.where(F.col("_valid")).select(*LOAD_COLUMNS)
-    numbered = number_rows(rows, start=next_seq(target), stable=True)
+    numbered = number_rows(rows, start=next_seq(spark, table_name), stable=True)
     numbered.select(*RAW_COLUMNS).write.mode("append").format("parquet").saveAsTable(table_name)
     parsed.where(~F.col("_valid")).select(*QUARANTINE_COLUMNS).write.mode("append").format(
         "parquet"
@@ -165,6 +170,7 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", EMPTY_MARK)
+        .option("lineSep", "\n")  # else guessed from the first record, which may hold carriage returns
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -182,11 +188,22 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_events_csv(spark: SparkSession, path: str, table_name: str) -> DataFrame:
-    """Append the CSV load files under ``path`` to the raw table, numbered
-    after its largest ``seq``, in one write."""
-    target = create_raw_table(spark, table_name)
-    rows = read_events_csv(spark, path)
-    numbered = number_rows(rows, start=next_seq(target))
-    numbered.select(*RAW_COLUMNS).write.mode("append").format("parquet").saveAsTable(table_name)
-    return spark.table(table_name)
+def file_records(files: DataFrame) -> DataFrame:
+    """``file_name, line_no, line``: the records of whole files (``path``, ``content``).
+
+    A record ends at LF or CRLF outside quotes. A field opened by a quote runs to its
+    closing quote, or to the end of the file where that is missing.
+    """
+    text = F.col("content").cast("string")
+    found = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 0), lambda r: r != F.lit(""))
+    lines = files.select(F.col("path").alias("file_name"), F.posexplode(found).alias("_at", "_record"))
+    return lines.select(
+        "file_name", (F.col("_at") + 1).cast("long").alias("line_no"), F.regexp_replace("_record", r"\r?\n\z", "").alias("line")
+    )
+
+
+def load_csv_files(spark: SparkSession, path: str, table_name: str, quarantine_table: str) -> DataFrame:
+    """Append the CSV load files under ``path`` to the raw table; malformed records go
+    to the quarantine with their file's name instead of failing the load."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return load_csv_batches(file_records(files.select("path", "content")), table_name, quarantine_table)

@@ -37,10 +37,6 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 LOAD_COLUMNS = RAW_COLUMNS[1:]
 FEED_COLUMNS = ["id", "user", "user_agent", "ip", "url", "session", "event_type", "timestamp"]
 
-# Above this many distinct headers the parsed table is joined by a shuffle
-# instead of being broadcast to every task.
-BROADCAST_HEADER_LIMIT = 200_000
-
 
 def create_raw_table(spark: SparkSession, name: str) -> DataFrame:
     """Create the empty raw event table unless it exists; return it."""
@@ -49,25 +45,34 @@ def create_raw_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def next_seq(table: DataFrame) -> int:
-    """The first free load number: the table's largest ``seq`` plus one."""
-    top = table.agg(F.max("seq")).first()[0]
-    return 1 if top is None else int(top) + 1
+def feed_keys_table(name: str) -> str:
+    """Companion of raw table ``name``: the digest of every loaded feed row, by ``seq``."""
+    return f"{name}_feed_keys"
+
+
+def stream_log_table(name: str) -> str:
+    """Companion of raw table ``name``: the numbers each streamed batch has reserved."""
+    return f"{name}_stream_batches"
+
+
+def next_seq(spark: SparkSession, name: str) -> int:
+    """The first free load number of raw table ``name``: above every stored row and
+    above every number that an unfinished load has taken."""
+    tops = []
+    for table, last in [(name, "seq"), (feed_keys_table(name), "seq"), (stream_log_table(name), "first_seq + row_count - 1")]:
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+            tops.append(spark.table(table).agg(F.max(F.expr(last))).first()[0])
+    return max((int(t) for t in tops if t is not None), default=0) + 1
 
 
 def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFrame:
     """Add ``device``, ``os``, ``browser`` and ``summary`` for every row.
 
-    Each distinct header is parsed once and the small parsed table is kept
-    in memory. It is broadcast when its counted size is small; otherwise it
-    is joined with a shuffle, where adaptive execution splits a header shared
-    by a large share of rows.
+    Each distinct header is parsed once. Adaptive execution sees how large the
+    parsed table is and broadcasts it if it is small.
     """
-    headers = df.select(header_col).distinct()
-    parsed = parse_headers(headers, header_col).persist()
-    n_headers = parsed.count()
-    if n_headers <= BROADCAST_HEADER_LIMIT:
-        parsed = F.broadcast(parsed)
+    parsed = parse_headers(df.select(header_col).distinct(), header_col)
     return df.join(parsed, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
 
 
@@ -101,13 +106,25 @@ def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC", keep_he
     so a recomputed task gives every row the same ``seq``.
     """
     spark = feed.sparkSession
-    target = create_raw_table(spark, table_name)
+    create_raw_table(spark, table_name)
     rows = tables.spread(feed.select(*FEED_COLUMNS))
-    numbered = number_rows(rows, start=next_seq(target), stable=True)
-    feed_to_raw(numbered, tz, keep_header).write.mode("append").format("parquet").saveAsTable(table_name)
+    append_feed(number_rows(rows, start=next_seq(spark, table_name), stable=True), table_name, tz, keep_header)
     return spark.table(table_name)
 
 
+def append_feed(numbered: DataFrame, table_name: str, tz: str = "UTC", keep_header: bool = False) -> None:
+    """Append numbered feed rows to the raw table, after their keys.
+
+    A key counts only once a raw row with its ``seq`` exists. So a load that stops
+    between the two writes leaves keys behind that mean nothing, and their numbers
+    are not given out again.
+    """
+    keys = feed_keys_table(table_name)
+    numbered.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {keys} (seq bigint, row_key string) USING parquet")
+    numbered.select("seq", feed_row_key(numbered).alias("row_key")).write.mode("append").insertInto(keys)
+    feed_to_raw(numbered, tz, keep_header).select(*RAW_COLUMNS).write.mode("append").insertInto(table_name)
+
+
 def feed_row_key(df: DataFrame) -> F.Column:
     """A 256-bit digest of all eight feed columns; NULLs and exact text and
     doubles are encoded, so equal rows and only equal rows share a key."""
@@ -118,21 +135,17 @@ def ingest_event_feed_dedup(feed: DataFrame, table_name: str, tz: str = "UTC") -
     """Merge the feed into the raw table, storing each distinct feed row once.
 
     The raw table keeps the parsed summary, not the header, so it cannot say
-    which feed rows it already holds. A companion table ``<name>_feed_keys``
-    stores the key of every merged feed row; new rows are those whose key is
-    neither there nor earlier in the input. The raw rows are appended first
-    and the keys second.
+    which feed rows it already holds. Every feed load, this one included, stores
+    the keys of its rows in a companion table; new rows are those whose key is
+    neither there nor earlier in the input.
     """
     spark = feed.sparkSession
-    keys_name = f"{table_name}_feed_keys"
-    create_raw_table(spark, table_name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {keys_name} (row_key string) USING parquet")
-    distinct_rows = feed.select(*FEED_COLUMNS).withColumn("row_key", feed_row_key(feed)).dropDuplicates(["row_key"])
-    new_rows = distinct_rows.join(spark.table(keys_name), "row_key", "left_anti")
-    tables.ensure_checkpoint_dir(spark)
-    new_rows = new_rows.checkpoint(eager=True)
-    target = spark.table(table_name)
-    numbered = number_rows(new_rows, start=next_seq(target), stable=True)
-    feed_to_raw(numbered, tz).write.mode("append").format("parquet").saveAsTable(table_name)
-    new_rows.select("row_key").write.mode("append").format("parquet").saveAsTable(keys_name)
+    target = create_raw_table(spark, table_name)
+    start = next_seq(spark, table_name)
+    new_rows = feed.select(*FEED_COLUMNS).withColumn("row_key", feed_row_key(feed)).dropDuplicates(["row_key"])
+    if spark.catalog.tableExists(feed_keys_table(table_name)):
+        loaded = spark.table(feed_keys_table(table_name)).join(target.select("seq"), "seq", "left_semi")
+        new_rows = new_rows.join(loaded, "row_key", "left_anti")
+    # number_rows fixes the rows before it numbers them.
+    append_feed(number_rows(new_rows.drop("row_key"), start=start), table_name, tz)
     return spark.table(table_name)

@@ -8,6 +8,7 @@ lost executor only recomputes from the stored layer.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def run_database(spark: SparkSession, purpose: str) -> str:
+    """Create and return a database of its own for one run of a job.
+
+    A session without a lasting catalog would find the folders of an earlier
+    session's tables in its way; a fresh database never does.
+    """
+    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 def qualified(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
 
@@ -49,22 +61,6 @@ def create_table_as(df: DataFrame, name: str, database: str | None = None) -> Da
     return spark.table(full)
 
 
-def append_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Append ``df`` to table ``name``, creating it on the first load."""
-    spark = df.sparkSession
-    full = qualified(name, database)
-    df.write.mode("append").format("parquet").saveAsTable(full)
-    return spark.table(full)
-
-
-def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(qualified(name, database))
-
-
-def drop_table(spark: SparkSession, name: str, database: str | None = None) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
-
-
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A folder on the cluster's shared storage for intermediate files.
 

@@ -6,7 +6,7 @@ read, and a restarted query resumes after the last committed micro-batch.
 Sinks are written so that a micro-batch replayed after a failure changes
 nothing twice:
 
-* numbered appends to the raw table log their intent (batch id, first
+* numbered appends to the raw table log their intent (stream, batch id, first
   ``seq``, row count) before writing; a replayed batch finds its rows
   already present, or rewrites them under the same numbers;
 * deduplicated rows go to the file sink, which commits each batch once;
@@ -91,25 +91,27 @@ def fresh_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _log_table(spark: SparkSession, name: str) -> str:
-    log = f"{name}_stream_batches"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (batch_id bigint, first_seq bigint, row_count bigint) USING parquet")
+    log = feed_load.stream_log_table(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (stream string, batch_id bigint, first_seq bigint, row_count bigint) USING parquet")
     return log
 
 
 def append_numbered_batch(
-    rows: DataFrame, batch_id: int, table_name: str, shape: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame, stream: str, batch_id: int, table_name: str, write: Callable[[DataFrame], None] | None = None
 ) -> None:
-    """Append one micro-batch, numbered after the table's largest ``seq``,
-    exactly once even when the batch is replayed.
-
-    ``rows`` must recompute row for row (a scan of the batch's files), which
-    is what makes a replay number its rows the same way; they are numbered
-    first and then turned into raw-layout rows by ``shape``.
+    """Append one micro-batch of ``stream``, numbered after the table's largest
+    ``seq``, exactly once even when the batch is replayed.
+
+    ``stream`` is the stream's checkpoint folder: batch ids start at 0 in each, so
+    several streams into one table are told apart by it. ``rows`` must recompute
+    row for row (a scan of the batch's files), which is what makes a replay number
+    its rows the same way. ``write`` appends the numbered rows; without it they
+    are in the raw layout already.
     """
     spark = rows.sparkSession
     target = feed_load.create_raw_table(spark, table_name)
     log = _log_table(spark, table_name)
-    intent = spark.table(log).where(F.col("batch_id") == batch_id).collect()
+    intent = spark.table(log).where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).collect()
     if intent:
         first, count = intent[0]["first_seq"], intent[0]["row_count"]
         present = target.where(F.col("seq").between(first, first + count - 1)).count()
@@ -118,14 +120,14 @@ def append_numbered_batch(
         if present:
             raise RuntimeError(f"batch {batch_id} of {table_name} is partly written")
     else:
-        first, count = feed_load.next_seq(target), rows.count()
-        spark.createDataFrame([(batch_id, first, count)], "batch_id long, first_seq long, row_count long").write.mode(
-            "append"
-        ).insertInto(log)
+        first, count = feed_load.next_seq(spark, table_name), rows.count()
+        intent = spark.createDataFrame([(stream, batch_id, first, count)], spark.table(log).schema)
+        intent.write.mode("append").insertInto(log)
     numbered = number_rows(rows, start=first, stable=True)
-    if shape is not None:
-        numbered = shape(numbered)
-    numbered.select(*feed_load.RAW_COLUMNS).write.mode("append").insertInto(table_name)
+    if write is not None:
+        write(numbered)
+    else:
+        numbered.select(*feed_load.RAW_COLUMNS).write.mode("append").insertInto(table_name)
 
 
 def stream_ingest_event_feed(stream: DataFrame, table_name: str, checkpoint: str, tz: str = "UTC") -> DataFrame:
@@ -133,7 +135,8 @@ def stream_ingest_event_feed(stream: DataFrame, table_name: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_numbered_batch(
-            batch.select(*feed_load.FEED_COLUMNS), batch_id, table_name, lambda rows: feed_load.feed_to_raw(rows, tz)
+            batch.select(*feed_load.FEED_COLUMNS), checkpoint, batch_id, table_name,
+            lambda numbered: feed_load.append_feed(numbered, table_name, tz),
         )
 
     run_available(stream, checkpoint, sink)
@@ -152,7 +155,7 @@ def stream_load_csv_files(stream: DataFrame, table_name: str, quarantine_table:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch)
-        append_numbered_batch(parsed.where(F.col("_valid")).select(*LOAD_COLUMNS), batch_id, table_name)
+        append_numbered_batch(parsed.where(F.col("_valid")).select(*LOAD_COLUMNS), checkpoint, batch_id, table_name)
         rejected = parsed.where(~F.col("_valid")).select(*QUARANTINE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
         with_dynamic_overwrite(batch.sparkSession, lambda: rejected.write.mode("overwrite").insertInto(quarantine_table))
 
@@ -197,6 +200,11 @@ def _event_time() -> F.Column:
     return epoch_to_wall_clock(F.col("timestamp"))
 
 
+def _window_start(seconds: int) -> F.Column:
+    """Begin of the event-time window of this length, as UTC wall-clock time."""
+    return epoch_to_wall_clock((F.floor(F.col("timestamp") / F.lit(seconds)) * F.lit(seconds)).cast("double"))
+
+
 def _rewrite_complete(result: DataFrame, table_name: str, checkpoint: str) -> DataFrame:
     """Run a complete-mode aggregation, rewriting ``table_name`` with the whole
     result after every micro-batch."""
@@ -218,18 +226,14 @@ def _rewrite_complete(result: DataFrame, table_name: str, checkpoint: str) -> Da
 def stream_hourly_event_counts(stream: DataFrame, table_name: str, checkpoint: str) -> DataFrame:
     """Feed rows per event-time hour and event type, late rows included."""
     timed = stream.where(F.col("timestamp").isNotNull())
-    counts = timed.groupBy(
-        F.date_trunc("hour", _event_time()).cast("timestamp_ntz").alias("window_start"), "event_type"
-    ).agg(F.count(F.lit(1)).alias("events"))
+    counts = timed.groupBy(_window_start(3600).alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("events"))
     return _rewrite_complete(counts, table_name, checkpoint)
 
 
 def stream_payment_failure_windows(stream: DataFrame, table_name: str, checkpoint: str, minutes: int = 10) -> DataFrame:
     """Purchases and failures per ``minutes``-long event-time window."""
-    seconds = minutes * 60
     relevant = stream.where(F.col("timestamp").isNotNull() & F.col("event_type").isin("purchase", "fail"))
-    window_epoch = F.floor(F.col("timestamp") / F.lit(seconds)) * F.lit(seconds)
-    counts = relevant.groupBy(epoch_to_wall_clock(window_epoch.cast("double")).alias("window_start")).agg(
+    counts = relevant.groupBy(_window_start(minutes * 60).alias("window_start")).agg(
         F.count_if(is_event("event_type", "purchase")).alias("purchases"),
         F.count_if(is_event("event_type", "fail")).alias("fails"),
     )

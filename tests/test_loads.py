@@ -69,6 +69,43 @@ def test_feed_merge_stores_each_row_once(spark, data_dir):
     assert tuple(seqs) == (1, first, first)
 
 
+def test_feed_merge_knows_plain_and_broken_off_loads(spark, data_root):
+    source = T.read_input(spark, os.path.join(data_root, "sf0.001"), "event_feed").distinct()
+    n = source.count()
+    table = f"{_db(spark)}.raw"
+    feed.ingest_event_feed(source, table)
+    assert feed.ingest_event_feed_dedup(source, table).count() == n
+    # A load that stopped after its keys were written has loaded nothing.
+    other = f"{_db(spark)}.raw"
+    feed.ingest_event_feed(source.limit(0), other)
+    orphans = source.select(F.lit(5).cast("long").alias("seq"), feed.feed_row_key(source).alias("row_key"))
+    orphans.write.mode("append").insertInto(feed.feed_keys_table(other))
+    assert tuple(feed.ingest_event_feed_dedup(source, other).agg(F.count(F.lit(1)), F.min("seq")).first()) == (n, 6)
+
+
+# Made-up load file, odd on purpose: CRLF and LF ends, a blank line, a quoted line
+# break, text after a closing quote, quotes in a plain field, a quote never closed.
+LOAD_FILE = (
+    '1,a,x,d,o,b,ip,url,s,main,2026-03-01 00:00:00\r\n'
+    '\n'
+    '2,"two\r\nlines",x,d,o,b,ip,url,s,main,\n'
+    '3,"a"b,x,d,o,b,ip,url,s,main,\r\n'
+    '4,a"b",x,d,o,b,ip,url,s,main,\n'
+    '5,"open,x,d,o,b,ip,url,s,main,\n6,a,x,d,o,b,ip,url,s,main,\n'
+)
+
+
+def test_real_csv_files_load_with_quarantine(spark, scratch_dir):
+    for name, content in [("a.csv", LOAD_FILE), ("b.csv", "7,end,x,d,o,b,ip,url,s,main,"), ("c.csv", "")]:
+        with open(os.path.join(scratch_dir, name), "w", newline="") as file:
+            file.write(content)
+    db = _db(spark)
+    loaded = csv_load.load_csv_files(spark, scratch_dir, f"{db}.raw", f"{db}.quarantine")
+    assert sorted((r.user_id, r.user_name) for r in loaded.collect()) == [(1, "a"), (2, "two\r\nlines"), (4, 'a"b"'), (7, "end")]
+    rejected = spark.table(f"{db}.quarantine").orderBy("line_no").collect()
+    assert [(os.path.basename(r.file_name), r.line_no, r.line[:3]) for r in rejected] == [("a.csv", 2, ""), ("a.csv", 4, '3,"'), ("a.csv", 6, '5,"')]
+
+
 def test_csv_load_splits_valid_and_rejected(spark, data_dir):
     records = T.read_input(spark, data_dir, "csv_batches")
     db = _db(spark)
@@ -100,6 +137,8 @@ RECORDS = [
     ('99999999999999999999,name,x,d,o,b,ip,url,s,main,2026-03-01 00:00:00', False),
     ('11,"unclosed,x,d,o,b,ip,url,s,main,2026-03-01 00:00:00', False),
     ('12,name,x,d,o,b,ip,url,s,main,2026-03-01 00:00:00.1234567', False),
+    ('13,a"b,x,d,o,b,ip,url,s,main,', True),
+    ('"14\n",name,x,d,o,b,ip,url,s,main,', False),
 ]
 
 
@@ -116,7 +155,7 @@ def test_csv_records_made_up(spark):
     assert parsed[4].user_name == " padded " and parsed[4].user_agent is None
     assert parsed[5].user_id == 5
     inventory = csv_load.file_inventory(records).first()
-    assert (inventory.records, inventory.loaded, inventory.rejected) == (13, 5, 8)
+    assert (inventory.records, inventory.loaded, inventory.rejected) == (15, 6, 9)
 
 
 def test_csv_export_round_trip(spark, data_dir, scratch_dir):
@@ -130,11 +169,11 @@ def test_csv_export_round_trip(spark, data_dir, scratch_dir):
 def test_csv_export_quotes_odd_text(spark, scratch_dir):
     # Made-up row with text that needs quoting.
     row = spark.createDataFrame(
-        [(1, 7, 'a,"b"', " x", "y\nz", "", None, "ip", "url", "s", "main", dt.datetime(2026, 3, 1, 1, 2, 3, 4))],
+        [(1, 7, 'a,"b"', " x", "y\r\nz\r", "", None, "ip", "url", "s", "main", dt.datetime(2026, 3, 1, 1, 2, 3, 4))],
         feed.RAW_SCHEMA,
     )
     line = csv_load.to_csv_lines(row).first().value
-    assert line == '7,"a,""b"""," x","y\nz","",,ip,url,s,main,2026-03-01 01:02:03.000004'
+    assert line == '7,"a,""b"""," x","y\r\nz\r","",,ip,url,s,main,2026-03-01 01:02:03.000004'
     path = os.path.join(scratch_dir, "odd")
     csv_load.write_events_csv(row, path)
     assert_same_rows(csv_load.read_events_csv(spark, path).collect(), row.select(*feed.LOAD_COLUMNS).collect())
@@ -154,7 +193,11 @@ def test_csv_files_load_into_the_raw_table(spark, data_root, scratch_dir):
     path = os.path.join(scratch_dir, "files")
     csv_load.write_events_csv(source, path)
     table = f"{_db(spark)}.raw"
-    loaded = csv_load.load_events_csv(spark, path, table)
+    loaded = csv_load.load_csv_files(spark, path, table, f"{table}_quarantine")
+    # A record without a user id is malformed.
+    rejected = source.where("user_id IS NULL").count()
+    assert spark.table(f"{table}_quarantine").count() == rejected
+    source = source.where("user_id IS NOT NULL")
     n = source.count()
     assert tuple(loaded.agg(F.count_distinct("seq"), F.min("seq"), F.max("seq")).first()) == (n, 1, n)
     assert_same_rows(loaded.select(*feed.LOAD_COLUMNS).collect(), source.select(*feed.LOAD_COLUMNS).collect())

@@ -78,10 +78,20 @@ def test_replayed_batch_is_written_once(spark, feed_rows):
     table = f"{_db(spark)}.raw"
     rows = feed_rows.select(*feed.FEED_COLUMNS)
     for _ in range(2):
-        streams.append_numbered_batch(rows, 0, table, feed.feed_to_raw)
+        streams.append_numbered_batch(rows, "stream", 0, table, lambda numbered: feed.append_feed(numbered, table))
     assert spark.table(table).count() == feed_rows.count()
 
 
+def test_two_streams_into_one_table_lose_nothing(spark, scratch_dir, feed_rows):
+    table = f"{_db(spark)}.raw"
+    landing = os.path.join(scratch_dir, "landing")
+    _land(feed_rows.limit(50), landing, 0)
+    for name in ("first", "second"):
+        arriving = streams.read_parquet_stream(spark, landing, streams.FEED_SCHEMA, recursive=True)
+        loaded = streams.stream_ingest_event_feed(arriving, table, os.path.join(scratch_dir, name))
+    assert tuple(loaded.agg(F.count(F.lit(1)), F.count_distinct("seq"), F.max("seq")).first()) == (100, 100, 100)
+
+
 def test_stream_dedup(spark, scratch_dir, feed_rows):
     output = os.path.join(scratch_dir, "output")
     # Every row arrives twice, in different files, far apart.
