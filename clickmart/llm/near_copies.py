@@ -8,8 +8,9 @@ the prefix allow to ask for k + 1 shared ones. Each text takes the length with t
 estimated cost of reading the lists and checking candidates.
 
 Groups are wanted, not pairs, so large groups of near copies aren't paired up in full:
-first each text of a list is checked against two others of the list, which joins most
-groups; then only candidates in different groups are paired, all of them.
+first each text is checked against its neighbours in size and a few partners shared by
+all similar texts, which joins most groups; then only candidates in different groups are
+paired, all of them.
 
 Rarity comes from one fixed-size table of counts over all texts, shingles being hashed to
 its cells. Texts with equal sets are one node from the start. Nodes and shingles are
@@ -30,7 +31,8 @@ from clickmart.sources.tables import ensure_checkpoint_dir, read_input
 
 CELLS = 1 << 18  # of the table of counts: 1 MB at any corpus size
 MARKS = 1 << 22  # of the bitmap of texts to check: 512 kB
-SLICES = 16
+PIECE = 1 << 15  # bits that Spark's bitmap functions put in one row
+HUBS = 4  # partners that the texts of a large group share in the first pass
 MOST_SHARED = 3  # the longest prefixes ask for so many shared shingles
 CHECK_COST = 50  # of checking a candidate, in entries read
 
@@ -53,36 +55,31 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _sum_cells(rows: DataFrame, count, cells: int) -> np.ndarray:
-    """Add up one array of ``cells`` numbers over all rows. ``count(array, batch)`` adds a
-    batch; each task sends its array in slices, and only their sums reach the driver."""
+def _loads(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall in each cell."""
 
-    def task(batches):
-        total = np.zeros(cells, dtype="<i8")
+    def count(batches):
+        loads = np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
-            count(total, batch)
-        parts = [x.tobytes() for x in np.split(total, SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "cells"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, "<i8") for x in table.column("cells").to_pylist())
-        return pa.table({"slice": table.column("slice")[:1], "cells": pa.array([total.tobytes()], pa.binary())})
+            for shingles in shingle_sets(batch.column(0), width):
+                np.add.at(loads, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
+        cells = np.flatnonzero(loads)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(loads[cells])], names=["cell", "n"])
 
-    kind = "slice int, cells binary"
-    sums = np.zeros((SLICES, cells // SLICES), dtype=np.int64)
-    for r in rows.mapInArrow(task, kind).groupBy("slice").applyInArrow(add, kind).collect():
-        sums[r.slice] = np.frombuffer(r.cells, "<i8")
-    return sums.reshape(-1)
+    sums = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    loads = np.zeros(CELLS, dtype=np.int64)
+    loads[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return loads
 
 
-def _loads(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all texts fall in each cell."""
-
-    def count(loads, batch):
-        for shingles in shingle_sets(batch.column(0), width):
-            np.add.at(loads, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
-
-    return _sum_cells(docs.select("text"), count, CELLS)
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the ``doc_id`` of all rows, modulo MARKS; a null counts as 0."""
+    place = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(MARKS)) + 1
+    pieces = ids.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((MARKS // PIECE, PIECE // 8), dtype=np.uint8)
+    for r in pieces.collect():
+        marks[r.piece - 1] = np.frombuffer(r.bits, np.uint8)
+    return marks.reshape(-1)
 
 
 def prefix(shingles: np.ndarray, loads: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
@@ -151,16 +148,7 @@ def group_near_copies(
         .checkpoint()
     )
 
-    by_size = of_list.orderBy("n", "node")
-    # Two partners in each list: the next smaller text, and one that all share. Real links
-    # share many lists, and most of these name the same partner.
-    near = F.struct(*[F.lag(a).over(by_size).alias(b) for a, b in _PARTNER.items()])
-    hub = F.struct(*[F.min_by(a, "node").over(of_list).alias(b) for a, b in _PARTNER.items()])
-    few = lists.select("node", "n", "length", near.alias("near"), hub.alias("hub"))
-    few = few.select("node", "n", "length", F.inline(F.array_distinct(F.array("near", "hub")))).where("other != node")
-    few = few.withColumn("least", _least_common(percent)).where(_sizes_allow(percent))
-    pairs = _ordered(few).groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min("least").alias("least"))
-    pairs = pairs.where(F.col("common") * 4 >= F.col("least")).select("node", "other").checkpoint()
+    pairs = _few_pairs(lists, percent).checkpoint()
     links = _check(docs, nodes, pairs, width, percent)
     groups = _groups(links)
 
@@ -207,8 +195,18 @@ def _least_common(percent: int):
     return F.greatest(F.lit(1), F.least(F.col("length") - F.col("n"), F.col("length2") - F.col("m")) + overlap)
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"), "least")
+def _few_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Two partners for each text of a list: the next smaller text, and one that the whole
+    list shares. Real links share many lists, and these name the same few partners: one
+    shared partner for each of HUBS kinds of lists."""
+    of_list = Window.partitionBy("shingle")
+    near = F.struct(*[F.lag(a).over(of_list.orderBy("n", "node")).alias(b) for a, b in _PARTNER.items()])
+    hub = F.struct(*[F.min_by(a, "draw").over(of_list).alias(b) for a, b in _PARTNER.items()])
+    few = lists.withColumn("draw", F.xxhash64("node", F.pmod("shingle", F.lit(HUBS)))).select(*_PARTNER, near.alias("near"), hub.alias("hub"))
+    few = few.select(*_PARTNER, F.inline(F.array_distinct(F.array("near", "hub")))).where("other != node").where(_sizes_allow(percent))
+    few = few.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"), _least_common(percent).alias("least"))
+    pairs = few.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min("least").alias("least"))
+    return pairs.where(F.col("common") * 2 * HUBS >= F.col("least")).select("node", "other")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -224,18 +222,15 @@ def _check(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, perc
     chosen = nodes.join(asked, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
 
     # Most texts aren't asked for. A bitmap of fixed size keeps nearly all of them from
-    # being sent; the join settles the rest.
-    def mark(marks, batch):
-        marks[batch.column(0).to_numpy() % MARKS] = 1
-
-    marks = np.packbits(_sum_cells(chosen.select("node"), mark, MARKS) > 0)
+    # being hashed and sent; the join settles the rest.
+    marks = _marks(chosen)
 
     def with_node(batches):
-        marked = np.unpackbits(marks).astype(bool)
+        marked = np.unpackbits(marks, bitorder="little").astype(bool)
         for batch in batches:
-            of = np.array([_node(s) for s in shingle_sets(batch.column(1), width)], dtype=np.int64)
-            row = pa.RecordBatch.from_arrays([batch.column(0), pa.array(of), batch.column(1)], names=["doc_id", "node", "text"])
-            yield row.filter(pa.array(marked[of % MARKS]))
+            batch = batch.filter(pa.array(marked[batch.column(0).fill_null(0).to_numpy() % MARKS]))
+            of = [_node(s) for s in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(of, pa.int64()), batch.column(1)], names=["doc_id", "node", "text"])
 
     texts = docs.mapInArrow(with_node, "doc_id long, node long, text string")
     same = (texts["node"] == chosen["node"]) & texts["doc_id"].eqNullSafe(chosen["doc_id"])
