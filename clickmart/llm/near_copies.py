@@ -5,7 +5,9 @@ threshold then share at least one of their first shingles, so only these prefixe
 compared. A text whose prefix holds common shingles would get many candidates. It takes a
 longer prefix instead, and a partner has to share more shingles of it: k more shingles in
 the prefix allow to ask for k + 1 shared ones. Each text takes the length with the least
-estimated cost of reading the lists and checking candidates.
+estimated cost of reading the lists and checking candidates. A text can't know its partners'
+sizes when it lists its prefix. Once two texts meet, their sizes tell how much they must have
+in common, and only the shorter prefixes that follow from this are compared.
 
 Groups are wanted, not pairs, so large groups of near copies aren't paired up in full:
 first each text is checked against its neighbours in size and a few partners shared by
@@ -89,10 +91,11 @@ def prefix(shingles: np.ndarray, loads: np.ndarray, usual: float, percent: int)
     load = loads[(shingles % np.uint64(len(loads))).astype(np.int64)]
     order = np.lexsort((shingles, load))
     overlap = -(-n * percent // 100)  # least number of shingles shared with any partner
+    usual_overlap = -(-2 * n * percent // (100 + percent))  # with one of the same size; it sets the cost
     read = np.cumsum(np.maximum(load[order] - usual, 0) + 1)
     costs = {}
     for shared in range(1, min(MOST_SHARED, overlap) + 1):
-        entries = read[n - overlap + shared - 1]
+        entries = read[n - usual_overlap + shared - 1]
         costs[shared] = entries + CHECK_COST * entries / shared
     shared = min(costs, key=costs.get)
     return shingles[order[: n - overlap + shared]], shared
@@ -123,28 +126,33 @@ def group_near_copies(
     def list_prefixes(batches):
         seen = set()
         for batch in batches:
-            columns = ([], [], [], [])
+            columns = ([], [], [], [], [])
             for s in shingle_sets(batch.column(0), width):
                 if len(s) and (node := _node(s)) not in seen:
                     seen.add(node)
                     first, shared = prefix(s, loads, usual, percent)
-                    for column, x in zip(columns, (first.view(np.int64), node, len(s), shared), strict=True):
+                    for column, x in zip(columns, (first.view(np.int64), node, len(s), shared, np.arange(len(first))), strict=True):
                         column.append(np.full(len(first), x) if np.isscalar(x) else x)
             if columns[0]:
-                arrays = [np.concatenate(c) for c in columns]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(arrays[0]), pa.array(arrays[1]), pa.array(arrays[2] * 4 + arrays[3])], names=["shingle", "node", "sizes"]
-                )
-
-    # Size and shared count travel as one number. Copies within a task are listed once,
-    # so a text that many rows have adds one entry per task to a list.
-    entries = docs.select("text").mapInArrow(list_prefixes, "shingle long, node long, sizes long")
-    entries = entries.repartition("shingle").groupBy("shingle", "node").agg(F.first("sizes").alias("sizes"))
+                shingle, node, n, shared, place = [np.concatenate(c) for c in columns]
+                packed = (place << 34) + (n << 2) + shared
+                yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(node), pa.array(packed)], names=["shingle", "node", "packed"])
+
+    # Place in the prefix, size and shared count travel as one number. Copies within a task
+    # are listed once, so a text that many rows have adds one entry per task to a list.
+    entries = docs.select("text").mapInArrow(list_prefixes, "shingle long, node long, packed long")
+    entries = entries.repartition("shingle").groupBy("shingle", "node").agg(F.first("packed").alias("packed"))
     of_list = Window.partitionBy("shingle")
     lists = (
         entries.withColumn("n_nodes", F.count(F.lit(1)).over(of_list))
         .where(F.col("n_nodes") > 1)
-        .select("shingle", "node", F.shiftright("sizes", 2).alias("n"), _prefix_length(percent).alias("length"))
+        .select(
+            "shingle",
+            "node",
+            F.shiftright("packed", 2).bitwiseAND((1 << 32) - 1).alias("n"),
+            F.col("packed").bitwiseAND(3).cast("int").alias("shared"),
+            F.shiftright("packed", 34).cast("int").alias("place"),
+        )
         .checkpoint()
     )
 
@@ -156,10 +164,11 @@ def group_near_copies(
     placed = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_lists = placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("shingle")
     placed = placed.join(open_lists, "shingle").checkpoint()
-    other = placed.select("shingle", *[F.col(a).alias(b) for a, b in (_PARTNER | {"group": "group2"}).items()])
-    rest = placed.join(other, "shingle").where((F.col("node") < F.col("other")) & (F.col("group") != F.col("group2")) & _sizes_allow(percent))
+    other = placed.select("shingle", *[F.col(a).alias(b) for a, b in (_PARTNER | {"place": "place2", "group": "group2"}).items()])
+    apart = (F.col("node") < F.col("other")) & (F.col("group") != F.col("group2"))
+    rest = placed.join(other, "shingle").where(apart & _sizes_allow(percent) & _in_short_prefixes(percent))
     # All lists that two such nodes share are open, so this counts all they share.
-    rest = rest.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min(_least_common(percent)).alias("least"))
+    rest = rest.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min(F.least("shared", "shared2")).alias("least"))
     rest = rest.where("common >= least").select("node", "other").join(pairs, ["node", "other"], "left_anti").checkpoint()
     more = _check(docs, nodes, rest, width, percent)
     if more.limit(1).count():
@@ -177,32 +186,39 @@ def _sizes_allow(percent: int):
     return F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
 
 
-_PARTNER = {"node": "other", "n": "m", "length": "length2"}
+_PARTNER = {"node": "other", "n": "m", "shared": "shared2"}
 
 
-def _prefix_length(percent: int):
-    """Length of a listed prefix, from the packed sizes."""
-    n, shared = F.shiftright("sizes", 2), F.col("sizes").bitwiseAND(3)
-    return n - F.ceil(n * percent / 100) + shared
+def _overlap(percent: int):
+    """How many common shingles sets of n and m shingles need to reach the threshold."""
+    return F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
 
 
-def _least_common(percent: int):
-    """How many shingles two prefixes must share for the sets to reach the threshold.
+def _in_short_prefixes(percent: int):
+    """Whether a shingle is among the first n - overlap + k of one set and the first
+    m - overlap + k of the other. Sets above the threshold have k or more such shingles in
+    common; k is the smaller of the two texts' shared counts, so both have listed that many."""
+    spare = F.least("shared", "shared2") - _overlap(percent)
+    return (F.col("place") < F.col("n") + spare) & (F.col("place2") < F.col("m") + spare)
+
 
-    Sets of n and m shingles need ``overlap`` common ones. So their prefixes of n - overlap + k
-    and m - overlap + k shingles have k in common at least."""
-    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-    return F.greatest(F.lit(1), F.least(F.col("length") - F.col("n"), F.col("length2") - F.col("m")) + overlap)
+def _least_common(percent: int):
+    """How many shingles two whole listed prefixes must share, by the same rule: the largest
+    k for which both are long enough."""
+    extra = [F.col(shared) - F.ceil(F.col(n) * percent / 100) for n, shared in (("n", "shared"), ("m", "shared2"))]
+    return F.greatest(F.lit(1), F.least(*extra) + _overlap(percent))
 
 
 def _few_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Two partners for each text of a list: the next smaller text, and one that the whole
-    list shares. Real links share many lists, and these name the same few partners: one
-    shared partner for each of HUBS kinds of lists."""
+    list shares. This is the text with the fewest rarer shingles before the list's own. Among
+    edited copies of one text it is the least edited, so the most like all others. Real links
+    share many lists, and these name the same few partners: ties are settled alike in all
+    lists of one of HUBS kinds."""
     of_list = Window.partitionBy("shingle")
     near = F.struct(*[F.lag(a).over(of_list.orderBy("n", "node")).alias(b) for a, b in _PARTNER.items()])
     hub = F.struct(*[F.min_by(a, "draw").over(of_list).alias(b) for a, b in _PARTNER.items()])
-    few = lists.withColumn("draw", F.xxhash64("node", F.pmod("shingle", F.lit(HUBS)))).select(*_PARTNER, near.alias("near"), hub.alias("hub"))
+    few = lists.withColumn("draw", F.struct("place", F.xxhash64("node", F.pmod("shingle", F.lit(HUBS))))).select(*_PARTNER, near.alias("near"), hub.alias("hub"))
     few = few.select(*_PARTNER, F.inline(F.array_distinct(F.array("near", "hub")))).where("other != node").where(_sizes_allow(percent))
     few = few.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"), _least_common(percent).alias("least"))
     pairs = few.groupBy("node", "other").agg(F.count(F.lit(1)).alias("common"), F.min("least").alias("least"))
