@@ -40,6 +40,11 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
     return np.where(c[1:-1] == 32, -1, bucket)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """``(languages, log_shares)`` from all rows with a text and a label.
 

@@ -23,9 +23,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is found; fill in missing language labels."""
-    found = language.identify(docs, language.train(docs)).where(F.col("language") != "und")
-    return found.withColumn("lang", F.coalesce("lang", "language")).select(*docs.columns)
+    """Drop documents without any letter; fill in missing language labels. They stay null
+    where no document has a label to learn from."""
+    found = language.identify(docs.where(language.has_letter(F.col("text"))), language.train(docs))
+    known = F.when(F.col("language") != "und", F.col("language"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, make_docs, scratch
     assert mixed.agg(F.max("copy")).first()[0] <= 3
 
 
+def test_documents_without_any_label_stay(spark, make_docs, scratch_dir):
+    docs = make_docs([(1, "the weather"), (2, "слово"), (3, "12 !"), (4, None), (5, ""), (6, "12 €")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None)]
+
+
 def test_empty_documents(spark, make_docs, scratch_dir):
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
     make_docs([]).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
