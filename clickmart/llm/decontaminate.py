@@ -41,9 +41,10 @@ def find_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``hits`` (array of ``start,
-    length``, sorted), ``n_hit`` (words inside any hit) and ``items`` (their ids as
-    sorted strings). Null or empty texts have no words and no hits."""
+    """One row per row of ``docs``: ``doc_id``, ``text_hash`` (Spark's ``xxhash64``, which tells
+    texts with the same id apart), ``n_words``, ``hits`` (array of ``start, length``, sorted),
+    ``n_hit`` (words inside any hit) and ``items`` (their ids as sorted strings). Null or
+    empty texts have no words and no hits."""
     ensure_checkpoint_dir(docs.sparkSession)
     windows = item_windows(items, item_id_col, item_text_col, width).checkpoint()
     passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))

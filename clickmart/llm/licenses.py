@@ -47,8 +47,8 @@ def catalogue(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFram
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``places`` (array of ``start,
-    label, exact, score``, by start; score is the agreement with the notice).
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_words``, ``places`` (array of
+    ``start, label, exact, score``, by start; score is the agreement with the notice).
 
     Null and empty texts have no words and no places.
     """

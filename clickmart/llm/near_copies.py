@@ -110,6 +110,15 @@ def group_near_copies(
     Words are split at white space, A to Z lower-cased. Null texts and texts without words
     have no shingles and no links. A null id is never the smallest unless all are null.
     """
+    return find_near_copies(docs, width, percent, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def find_near_copies(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``group_near_copies`` with ``text_hash`` (Spark's ``xxhash64``), which tells
+    texts with the same id apart, and ``kept``: true for one text of each group, that of the
+    smallest id, and for texts without shingles. Rows equal in id and text are kept alike."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -119,9 +128,11 @@ def group_near_copies(
     def describe(batches):
         for batch in batches:
             sets = [(len(s), _node(s)) for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([s[k] for s in sets], pa.int64()) for k in (0, 1)]], names=["doc_id", "n", "node"])
+            found = [pa.array([s[k] for s in sets], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *found], names=["doc_id", "text_hash", "n", "node"])
 
-    nodes = docs.mapInArrow(describe, "doc_id long, n long, node long").checkpoint()
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    nodes = hashed.mapInArrow(describe, "doc_id long, text_hash long, n long, node long").checkpoint()
 
     def list_prefixes(batches):
         seen = set()
@@ -175,9 +186,14 @@ def group_near_copies(
         groups = _groups(links.union(more))
 
     placed = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).checkpoint()
-    smallest = placed.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    text = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+    smallest = placed.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min(text).alias("first"))
     return placed.join(smallest, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id",
+        "text_hash",
+        F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        ((F.col("n") == 0) | text.eqNullSafe(F.col("first"))).alias("kept"),
     )
 
 

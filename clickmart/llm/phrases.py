@@ -82,11 +82,12 @@ def places(docs: DataFrame, id_col: str, text_col: str, anchored: DataFrame, lon
 
 def per_document(hits: DataFrame, *columns: Column) -> DataFrame:
     """One row per row of the input documents from rows of ``places``: ``doc_id``,
-    ``n_words`` and the aggregates ``columns``, which must not count a place twice.
+    ``text_hash``, ``n_words`` and the aggregates ``columns``, which must not count a place
+    twice.
 
     Rows with equal id and text have equal results, so they are worked out once and
     given out as often as the rows occur.
     """
     rows = F.count_if(F.col("phrase").isNull())
     grouped = hits.groupBy("doc_id", "text_hash").agg(F.max("n_words").alias("n_words"), rows.alias("_rows"), *columns)
-    return grouped.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).drop("_row", "_rows", "text_hash")
+    return grouped.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).drop("_row", "_rows")

@@ -16,10 +16,13 @@ from clickmart.llm import decontaminate, exact_copies, language, mixing, near_co
 from clickmart.sources.tables import read_input, shared_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``ids``, a null id included."""
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose id and text are in ``found``. Ids can repeat or be null,
+    so an id alone doesn't name a document."""
+    gone = found.select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = (rows["_text_hash"] == gone["_hash"]) & rows["doc_id"].eqNullSafe(gone["_gone"])
+    return rows.join(gone, same, "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = near_copies.group_near_copies(docs)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _without(docs, near_copies.find_near_copies(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,25 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, make_docs, scratch
     assert mixed.agg(F.max("copy")).first()[0] <= 3
 
 
+def test_only_the_found_text_of_a_repeated_or_missing_id_goes(spark, make_docs, scratch_dir):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    body = lambda k: " ".join(f"word{k}x{n}" for n in range(60))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    left = lambda found: Counter((r.doc_id, r.text) for r in found.collect())
+
+    clean = [(7, body(1)), (None, body(2)), (None, body(3)), (None, None)]
+    held = [(7, f"{body(4)} {passage}"), (None, f"{body(5)} {passage}")]
+    assert left(corpus_pipeline.drop_contaminated(spark, make_docs(clean + held), scratch_dir)) == Counter(clean)
+
+    copies = [(8, body(1) + " more"), (8, body(6)), (None, body(6) + " more"), (7, body(6) + " again")]
+    found = left(corpus_pipeline.drop_near_copies(spark, make_docs(clean + copies), scratch_dir))
+    assert found == Counter([*clean, (7, body(6) + " again")])
+    # Of near copies that share an id or have none, one stays.
+    for doc_id in (9, None):
+        found = left(corpus_pipeline.drop_near_copies(spark, make_docs([(doc_id, body(1)), (doc_id, body(1) + " more")]), scratch_dir))
+        assert found.total() == 1
+
+
 def test_documents_without_any_label_stay(spark, make_docs, scratch_dir):
     docs = make_docs([(1, "the weather"), (2, "слово"), (3, "12 !"), (4, None), (5, ""), (6, "12 €")])
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
