@@ -4,7 +4,8 @@ Each notice of a small catalogue is indexed by its highest-IDF words, counted ov
 whole corpus, with their positions. A text looks up its words there. What a hit says
 about where the notice would begin is compared with the notice's other words at their
 relative positions, weighted by IDF, so a slightly changed notice is still found. A
-place counts only if the notice's mandatory key phrase stands there word for word.
+place counts only if the notice's mandatory key phrase stands there word for word, so the
+index takes its words from there. The rest of a notice may be cut off by the text's ends.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmart.llm.phrases import count_words, per_document, places, with_anchors
 from clickmart.sources.tables import ensure_checkpoint_dir, read_input
 
-LOOKUP_WORDS = 3  # of each notice
+LOOKUP_WORDS = 3  # of each notice's key phrase
 LEAST_AGREEMENT = 0.6  # IDF share of a notice's words that must stand at their places
 
 # Label, notice, its mandatory key phrase. Notices that are their own key must stand whole.
@@ -80,7 +81,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
     hits = hits.where(F.col("phrase").isNull() | (key("found") == key("words")))
     hits = hits.withColumn("score", F.when(F.col("phrase").isNotNull(), share(True) / share(False)))
     hits = hits.where(F.col("phrase").isNull() | (F.col("score") >= LEAST_AGREEMENT))
-    place = F.when(F.col("phrase").isNotNull(), F.struct("start", "label", "exact", "score"))
+    place = F.when(F.col("phrase").isNotNull(), F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "exact", "score"))
     return per_document(hits, F.array_sort(F.collect_set(place)).alias("places"))
 
 

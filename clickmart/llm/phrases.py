@@ -39,8 +39,13 @@ def count_words(docs: DataFrame, text_col: str, phrases: DataFrame) -> DataFrame
 
 def with_anchors(phrases: DataFrame, counts: DataFrame, per_phrase: int = 1) -> DataFrame:
     """One row per phrase and each of its ``per_phrase`` rarest words: adds ``word`` and
-    ``offset``, its position in the phrase. ``phrases`` has ``phrase`` and ``words``."""
+    ``offset``, its position in the phrase. ``phrases`` has ``phrase`` and ``words``.
+
+    Where it has ``key_at`` and ``key_words`` too, only this part of a phrase must stand in
+    a text, so the words are taken from there."""
     at = phrases.select("*", F.posexplode("words").alias("offset", "word")).join(counts, "word")
+    if "key_at" in phrases.columns:
+        at = at.where((F.col("offset") >= F.col("key_at")) & (F.col("offset") < F.col("key_at") + F.col("key_words")))
     rarest = Window.partitionBy("phrase").orderBy("n", "offset")
     return at.withColumn("_rank", F.row_number().over(rarest)).where(F.col("_rank") <= per_phrase).drop("_rank", "n")
 
@@ -48,6 +53,9 @@ def with_anchors(phrases: DataFrame, counts: DataFrame, per_phrase: int = 1) ->
 def places(docs: DataFrame, id_col: str, text_col: str, anchored: DataFrame, longest: int) -> DataFrame:
     """Where a phrase may stand: every column of ``anchored``, with ``doc_id``, ``text_hash``,
     ``n_words``, ``start`` (first word, from 0) and ``found`` (the words that stand there).
+    A phrase must lie inside the text, or only its key where ``anchored`` has ``key_at`` and
+    ``key_words``. Then ``start`` can be negative, and ``found`` has empty words before the
+    text's begin and ends with the text.
 
     Each row of ``docs`` also gives one row whose ``phrase`` is null, so that documents
     without a hit stay. ``anchored`` is broadcast; callers bound it. ``longest`` is the
@@ -72,10 +80,15 @@ def places(docs: DataFrame, id_col: str, text_col: str, anchored: DataFrame, lon
     lookup = anchored.unionByName(whole, allowMissingColumns=True)
     start = F.col("_at") + F.col("_pos") - F.col("offset")
     hits = probes.join(F.broadcast(lookup), "word").withColumn("start", start)
-    inside = (F.col("start") >= 0) & (F.col("start") + F.size("words") <= F.col("n_words"))
+    found = F.slice("_near", F.greatest(F.col("start") - F.col("_low"), F.lit(0)) + 1, F.size("words") + F.least("start", F.lit(0)))
+    first, size = F.col("start"), F.size("words")
+    if "key_at" in anchored.columns:
+        first, size = first + F.col("key_at"), F.col("key_words")
+        found = F.when(F.col("start") < 0, F.concat(F.array_repeat(F.lit(""), -F.col("start")), found)).otherwise(found)
+    inside = (first >= 0) & (first + size <= F.col("n_words"))
     return (
         hits.where(F.col("phrase").isNull() | inside)
-        .withColumn("found", F.when(F.col("phrase").isNotNull(), F.slice("_near", F.greatest(F.col("start") - F.col("_low"), F.lit(0)) + 1, F.size("words"))))
+        .withColumn("found", F.when(F.col("phrase").isNotNull(), found))
         .drop("_at", "_low", "_near", "_pos", "word", "offset")
     )
 

@@ -30,3 +30,17 @@ def test_exact_phrases_and_changed_notices(make_docs):
     labels = {r.doc_id: [p.label for p in r.places] for r in find_licenses(make_docs(notices)).collect()}
     assert labels == {1: ["gpl-3"], 2: []}
     assert find_licenses(make_docs([])).collect() == []
+
+
+def test_notices_cut_by_the_ends_of_a_text(make_docs):
+    whole = "licensed under the GNU General Public License version 2"
+    rows = [
+        (1, "GNU General Public License Version 2, June 1991"),
+        (2, "a GNU General Public License version 3"),
+        (3, "Redistribution and use in source and binary forms, with or without"),
+        (4, "General Public License version 2"),  # half a key phrase
+        (5, f"{whole} {whole}"),
+        *[(k, "it is licensed under the terms, with or without modification are permitted") for k in range(10, 30)],
+    ]
+    got = {r.doc_id: [(p.start, p.label) for p in r.places] for r in find_licenses(make_docs(rows)).collect()}
+    assert {k: v for k, v in got.items() if v} == {1: [(0, "gpl-2")], 2: [(0, "gpl-3")], 3: [(0, "bsd")], 5: [(0, "gpl-2"), (9, "gpl-2")]}
