@@ -124,12 +124,14 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str
     def predict(batches):
         for batch in batches:
             language, score, mixed = [], [], []
-            for _, data, offsets in blocks(batch.column(text_at)):
+            *columns, lettered = batch.columns
+            lettered = lettered.to_pylist()
+            for first, data, offsets in blocks(batch.column(text_at)):
                 bucket = _trigrams(data)
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+                for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True), first):
                     found = bucket[a:b]
                     found = found[found >= 0]
-                    if not len(found) or not names:
+                    if not lettered[row] or not names:
                         language.append("und"), score.append(0.0), mixed.append([])
                         continue
                     weights = languages_of(log_shares, found)
@@ -137,12 +139,13 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str
                     language.append(names[best]), score.append(float(min(1.0, weights[best])))
                     mixed.append([(names[k], float(weights[k])) for k in np.flatnonzero(weights)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(language, pa.string()), pa.array(score, pa.float64()), pa.array(mixed, pa.map_(pa.string(), pa.float64()))],
+                [*columns, pa.array(language, pa.string()), pa.array(score, pa.float64()), pa.array(mixed, pa.map_(pa.string(), pa.float64()))],
                 names=out_names,
             )
 
     schema = docs.select(*own).schema.add("language", "string").add("language_score", "double").add("languages", T.MapType(T.StringType(), T.DoubleType()))
-    return docs.select(*own).mapInArrow(predict, schema)
+    # Bytes don't tell a letter from another sign beyond ASCII, so Spark looks for one.
+    return docs.select(*own, has_letter(F.col(text_col)).alias("_has_letter")).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -24,6 +24,8 @@ def test_mixed_and_odd_texts(make_docs):
     assert [got[k].language for k in [(1, "the w"), (2, "le te"), (7, "the w"), (4, ""), (5, ""), (6, "12 !?")]] == ["en", "fr", "en", "und", "und", "und"]
     assert set(got[3, "the w"].languages) == {"en", "fr"} and list(got[1, "the w"].languages) == ["en"]
     assert 0.4 < got[3, "the w"].languages["fr"] < 0.6
+    signs = [(1, "12 €"), (2, "—"), (3, "😀"), (4, "\u00a0"), (5, "№ 5 é"), (6, "слово")]
+    assert [r.doc_id for r in identify(make_docs(signs), model).collect() if r.language != "und"] == [5, 6]
     untrained = train(make_docs([]))
     assert identify(make_docs([]), untrained).collect() == []
     assert identify(make_docs([(1, "a")]), untrained).first().language == "und"
