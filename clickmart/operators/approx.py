@@ -10,7 +10,7 @@ Everything that can be exact cheaply (row and session counts) stays exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import DEFAULT_HOST
@@ -71,7 +71,7 @@ def approx_top_products(events: DataFrame, share: float = 0.01, host: str = DEFA
         product_number(F.col("url"), host).alias("product")
     ).where(F.col("product").isNotNull())
     counts = clicks.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("clicks"))
-    # One row per product: the global total is a window over a small table.
-    total = F.sum("clicks").over(Window.partitionBy())
-    with_total = counts.select("product", "clicks", total.alias("_total"))
+    # Product numbers come from free text, so their number has no bound: only sums are brought together.
+    total = counts.agg(F.sum("clicks").alias("_total"))
+    with_total = counts.crossJoin(F.broadcast(total))
     return with_total.where(F.col("clicks") >= F.lit(share) * F.col("_total")).select("product", "clicks")

@@ -152,6 +152,13 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
 
 
+def test_top_products_compare_counts_where_they_are(spark, data_root):
+    events = spark.read.parquet(os.path.join(data_root, "sf0.001", "event_log.parquet"))
+    plan = approx.approx_top_products(events)._jdf.queryExecution().executedPlan().toString()
+    # A window over all products would bring them into one task.
+    assert "Window" not in plan and "BroadcastNestedLoopJoin" in plan
+
+
 def test_top_products_cover_every_heavy_product(spark, data_root):
     events = T.read_input(spark, os.path.join(data_root, "odd"), "event_log")
     got = {r.product: r.clicks for r in approx.approx_top_products(events).collect()}
