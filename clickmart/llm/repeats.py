@@ -3,8 +3,9 @@
 A passage counts as repeated when ``min_words`` consecutive words of it also stand
 in a document with a smaller id. Finding such passages is a question to the suffix
 tree over all texts: two suffixes that share ``min_words`` words meet in an internal
-node at that depth. The tree of a large corpus fits no machine, so it is built in
-parts:
+node at that depth. Only the nodes there matter, so no tree is built: suffixes are
+matched by a hash of their first ``min_words`` words. Those of a large corpus fit no
+machine, so they are matched in parts:
 
 1. Texts are packed into blocks of about 2 MB, stored once, and read by every step.
 2. Most suffixes are leaves from the root on. To drop them early, every suffix names
