@@ -156,7 +156,7 @@ class _Pack:
     def _rows(self, part: np.ndarray, keys: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         """Rows by part; ``part`` rises, and keys rise within a part."""
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        ends = [*cuts[1:], len(part)]
+        ends = [*cuts[1:], len(part)][: len(cuts)]  # no row at all where no suffix is long enough
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(part[cuts].astype(np.int32)),

@@ -38,5 +38,11 @@ def test_equals_brute_force_on_odd_rows(make_docs):
         assert found(remove_repeats(make_docs(rows), min_words=n)) == brute_force(rows, n)
 
 
+def test_blocks_without_a_passage(make_docs):
+    rows = [(k, "a few words") for k in range(12)] + [(12, None)]
+    assert found(remove_repeats(make_docs(rows).repartition(13, "doc_id"))) == brute_force(rows, 13)
+    assert found(remove_repeats(make_docs(rows[:1]))) == brute_force(rows[:1], 13)
+
+
 def test_empty_table(make_docs):
     assert remove_repeats(make_docs([])).collect() == []
