@@ -43,6 +43,19 @@ def test_only_the_found_text_of_a_repeated_or_missing_id_goes(spark, make_docs,
         assert found.total() == 1
 
 
+def test_columns_of_any_name_come_through(spark, make_docs, scratch_dir):
+    body = lambda k: " ".join(f"word{k}x{n}" for n in range(60))
+    names = ["language", "copy", "_text_hash", "row", "id", "hash", "digest", "copies", "a.b"]
+    docs = make_docs([(k, body(k), "en", "a", 1) for k in range(20)])
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    drawn = corpus_pipeline.run(spark, scratch_dir)
+    assert drawn.columns == [*docs.columns, "copy_2"]
+    rows = {r[:-1] for r in map(tuple, drawn.collect())}
+    assert rows and rows <= set(map(tuple, docs.collect()))
+
+
 def test_documents_without_any_label_stay(spark, make_docs, scratch_dir):
     docs = make_docs([(1, "the weather"), (2, "слово"), (3, "12 !"), (4, None), (5, ""), (6, "12 €")])
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)

@@ -45,6 +45,13 @@ def test_long_runs_take_no_square_time(make_docs):
     assert all(r.spans == [] for r in find_personal_data(make_docs(rows)).collect())
 
 
+def test_very_long_domains(make_docs):
+    # Made-up addresses with very many labels.
+    plain, masked = "x@a" + ".b" * 200_000, "x [at] a" + " [dot] b" * 50_000
+    (row,) = find_personal_data(make_docs([(1, f"{plain} {masked}")])).collect()
+    assert (0, len(plain)) in [(s.start, s.end) for s in row.spans if s.strict]
+
+
 def test_classifier_adds_likely_spans(make_docs):
     # Made-up contact lines.
     rows = [(k, "please call +1 (212) 555-01%02d or mail a%d@example.com" % (k, k)) for k in range(60)]
