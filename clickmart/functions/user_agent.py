@@ -68,8 +68,9 @@ BROWSER_RULES = [
 
 # Device families for the summary, tested in order. A group, when present,
 # is the model and is appended to the family ("Samsung SM-S918B").
+CRAWLER_PATTERN = r"(?i)(?:^|[\s;(+])[\w.-]*(?:bot|crawler|spider|slurp)(?:[/\s;)]|$)"
 DEVICE_RULES = [
-    Rule(r"(?i)(?:^|[\s;(+])[\w.-]*(?:bot|crawler|spider|slurp)(?:[/\s;)]|$)", "Spider"),
+    Rule(CRAWLER_PATTERN, "Spider"),
     Rule(r"iPad", "iPad"),
     Rule(r"iPhone", "iPhone"),
     Rule(r"Android [0-9.]+; (Pixel [0-9a-zA-Z ]+)\)", "", 1),
@@ -150,14 +151,16 @@ def parse_headers(
     """Add ``device``, ``os``, ``browser`` and ``summary`` to a table of headers.
 
     The rule lists default to the ones above and can be replaced. A NULL
-    header is parsed as the empty header (desktop, Other, Other).
+    header is parsed as the empty header (desktop, Other, Other), and so is a
+    crawler's, whatever phone or browser it names; its summary keeps what it names.
     """
     h = F.coalesce(F.col(column), F.lit(""))
+    own = F.when(h.rlike(CRAWLER_PATTERN), F.lit("")).otherwise(h)
     return headers.select(
         F.col(column),
-        device_class(h).alias("device"),
-        os_family(h, os_rules).alias("os"),
-        browser_family(h, browser_rules).alias("browser"),
+        device_class(own).alias("device"),
+        os_family(own, os_rules).alias("os"),
+        browser_family(own, browser_rules).alias("browser"),
         F.concat_ws(
             " / ", device_family(h, device_rules), os_label(h, os_rules), browser_label(h, browser_rules)
         ).alias("summary"),

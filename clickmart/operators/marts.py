@@ -5,11 +5,16 @@ shared session's full size to each of its users, conversion rates are events
 per 100 sessions (they can exceed 100), the failure-rate mart lists only
 environments that had a failure, and durations are unweighted means of
 session spans. All rates and means are rounded exactly (half away from zero).
+
+Each mart is worked out from sums over its sessions. The functions that give these sums
+take a ``weight`` column: with 1 for a session as it is and -1 for the same session as it
+was, they give the change that late rows make, and a mart can follow without reading all
+events again. ``by`` keeps the sums of several loads apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import MICROS_PER_SECOND, is_event, percent, round2
@@ -18,22 +23,31 @@ from clickmart.operators.sessions import session_entry, session_spans, user_sess
 ENVIRONMENT = ["device", "os", "browser"]
 
 
+def user_totals(summary: DataFrame, weight: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """The sums behind ``user_pattern``, per user, from ``user_session_summary``."""
+    weight = F.lit(1) if weight is None else weight
+    return summary.groupBy(*by, "user_id").agg(
+        F.sum(weight).alias("session_count"),
+        F.sum(F.col("has_success") * weight).alias("total_success_session"),
+        F.sum(F.col("session_events") * weight).alias("total_user_event"),
+        F.sum(F.col("user_success_events") * weight).alias("total_success_event"),
+    )
+
+
 def user_pattern(staging: DataFrame, key: str = "session_id") -> DataFrame:
     """Per user: sessions, sessions with a success, events in those sessions
     (full size of each), own success events and mean events per session."""
-    summary = user_session_summary(staging, key)
-    totals = summary.groupBy("user_id").agg(
-        F.count(key).alias("session_count"),
-        F.sum("has_success").cast("long").alias("total_success_session"),
-        F.sum("session_events").cast("long").alias("total_user_event"),
-        F.sum("user_success_events").cast("long").alias("total_success_event"),
-    )
+    return user_pattern_of(user_totals(user_session_summary(staging, key)))
+
+
+def user_pattern_of(totals: DataFrame) -> DataFrame:
+    """``user_pattern`` from its sums."""
     return totals.select(
         "user_id",
         F.col("session_count").cast("long"),
-        "total_success_session",
-        "total_user_event",
-        "total_success_event",
+        F.col("total_success_session").cast("long"),
+        F.col("total_user_event").cast("long"),
+        F.col("total_success_event").cast("long"),
         round2(F.col("total_user_event"), F.col("session_count")).alias("avg_event_count"),
     )
 
@@ -78,6 +92,10 @@ def conversion_totals(per_session: DataFrame, group_cols: list[str], users: F.Co
         F.sum("purchase_count").alias("purchase_count"),
         F.sum("success_count").alias("success_count"),
     )
+    return _conversion_columns(totals, group_cols)
+
+
+def _conversion_columns(totals: DataFrame, group_cols: list[str]) -> DataFrame:
     return totals.select(
         *group_cols,
         F.col("user_count").cast("long"),
@@ -94,10 +112,30 @@ def conversion_rate(staging: DataFrame, key: str = "session_id") -> DataFrame:
     return conversion_totals(session_conversion(staging, key), ["inflow_type"])
 
 
-def _environment_counts(staging: DataFrame, key: str) -> DataFrame:
+def channel_user_totals(per_session: DataFrame, weight: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """The sums behind ``conversion_rate``, per channel and user, from ``session_conversion``:
+    a user counts for a channel as long as a session is left there."""
+    weight = F.lit(1) if weight is None else weight
+    return per_session.groupBy(*by, "inflow_type", "user_id").agg(
+        F.sum(weight).alias("session_count"),
+        F.sum(F.col("purchase_count") * weight).alias("purchase_count"),
+        F.sum(F.col("success_count") * weight).alias("success_count"),
+    )
+
+
+def conversion_rate_of(totals: DataFrame) -> DataFrame:
+    """``conversion_rate`` from its sums."""
+    channels = totals.where("session_count > 0").groupBy("inflow_type").agg(
+        F.count("user_id").alias("user_count"),
+        *[F.sum(c).alias(c) for c in ("session_count", "purchase_count", "success_count")],
+    )
+    return _conversion_columns(channels, ["inflow_type"])
+
+
+def environment_totals(staging: DataFrame, key: str = "session_id", by: tuple[str, ...] = ()) -> DataFrame:
     """'purchase' and 'fail' rows per environment, from one filtered scan."""
     relevant = staging.where(F.col(key).isNotNull() & F.col("event_type").isin("purchase", "fail"))
-    return relevant.groupBy(*ENVIRONMENT).agg(
+    return relevant.groupBy(*by, *ENVIRONMENT).agg(
         F.count_if(is_event("event_type", "purchase")).alias("purchases"),
         F.count_if(is_event("event_type", "fail")).alias("fails"),
     )
@@ -111,7 +149,11 @@ def error_rate(staging: DataFrame, include_zero: bool = False, key: str = "sessi
     ``include_zero`` adds environments with purchases but no failure at 0.00.
     Sorted by rate descending with NULL rates first.
     """
-    counts = _environment_counts(staging, key)
+    return error_rate_of(environment_totals(staging, key), include_zero)
+
+
+def error_rate_of(counts: DataFrame, include_zero: bool = False) -> DataFrame:
+    """``error_rate`` from its sums."""
     keys_known = F.col("device").isNotNull() & F.col("os").isNotNull() & F.col("browser").isNotNull()
     purchases = F.when(keys_known & (F.col("purchases") > 0), F.col("purchases"))
     keep = F.col("fails") > 0
@@ -132,21 +174,31 @@ def sort_by_error_rate(mart: DataFrame) -> DataFrame:
     )
 
 
+def span_totals(spans: DataFrame, weight: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """The sums behind ``avg_session_duration``, from ``session_spans``: microseconds and
+    number of spans per (device, browser)."""
+    weight = F.lit(1) if weight is None else weight
+    return spans.groupBy(*by, "device", "browser").agg(
+        F.sum((F.col("span_micros") * weight).cast("decimal(38,0)")).alias("micros"),
+        F.sum(F.when(F.col("span_micros").isNotNull(), weight).otherwise(0)).alias("spans"),
+    )
+
+
 def avg_session_duration(staging: DataFrame, key: str = "session_id") -> DataFrame:
     """Mean session span in seconds per (device, browser), lowest first.
 
     A span is last minus first time within (device, browser, session); the
     mean skips NULL spans and is summed exactly in microseconds.
     """
-    spans = session_spans(staging, key)
-    means = spans.groupBy("device", "browser").agg(
-        F.sum(F.col("span_micros").cast("decimal(38,0)")).alias("_micros"),
-        F.count("span_micros").alias("_n"),
-    )
-    mart = means.select(
+    return avg_session_duration_of(span_totals(session_spans(staging, key)))
+
+
+def avg_session_duration_of(totals: DataFrame) -> DataFrame:
+    """``avg_session_duration`` from its sums."""
+    mart = totals.select(
         "device",
         "browser",
-        round2(F.col("_micros"), F.col("_n") * F.lit(MICROS_PER_SECOND)).alias("avg_session_duration_sec"),
+        round2(F.col("micros"), F.col("spans") * F.lit(MICROS_PER_SECOND)).alias("avg_session_duration_sec"),
     )
     return mart.orderBy(
         F.asc_nulls_last("avg_session_duration_sec"), F.asc_nulls_last("device"), F.asc_nulls_last("browser")

@@ -36,9 +36,10 @@ def classify_pages(raw: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     return raw.select("url").distinct().select("url", page_type("url", host).alias("page_type"))
 
 
-def build_staging(raw: DataFrame, sessions: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+def build_staging(raw: DataFrame, sessions: DataFrame, host: str = DEFAULT_HOST, keep: tuple[str, ...] = ()) -> DataFrame:
     """Events with a session, the session string swapped for its key, plus page
     type and calendar parts; name, header, address and URL are dropped.
+    ``keep`` names further columns of ``raw`` to keep.
 
     The join is many-to-one on the session string. The sessions table grows
     with the events, so it is not broadcast; a session holding a large share
@@ -57,6 +58,7 @@ def build_staging(raw: DataFrame, sessions: DataFrame, host: str = DEFAULT_HOST)
         "event_type",
         "event_timestamp",
         *calendar_parts("event_timestamp"),
+        *keep,
     )
 
 
@@ -64,13 +66,25 @@ def upsert_sessions(existing: DataFrame, events: DataFrame, num_partitions: int
     """Extend a session key table with the sessions of newly loaded events.
 
     Keys already given out never change. Session strings not yet in the
-    table (compared exactly, NULL equal to NULL) get the next free keys,
-    in binary string order with NULL last, after the table's largest key.
+    table get the next free keys after the table's largest key.
     """
-    arriving = events.select("session").distinct()
+    top = existing.agg(F.max("session_id")).first()[0]
+    added = new_sessions(existing, events, 1 if top is None else int(top) + 1, num_partitions)
+    return existing.select("session_id", "session").unionByName(added)
+
+
+def new_sessions(
+    existing: DataFrame, events: DataFrame, start: int, num_partitions: int | None = None, load: str | None = None
+) -> DataFrame:
+    """Keys from ``start`` on for the sessions of ``events`` that have none in ``existing``
+    (compared exactly, NULL equal to NULL), in binary string order with NULL last.
+
+    ``load`` names a column of ``events`` that numbers their loads. Sessions then keep the
+    number of their first load, and those of earlier loads get the lower keys."""
+    loads = [load] if load else []
+    arriving = events.groupBy("session").agg(F.min(load).alias(load)) if load else events.select("session").distinct()
     known = existing.select(F.col("session").alias("_known"))
     new = arriving.join(known, arriving["session"].eqNullSafe(known["_known"]), "left_anti")
-    top = existing.agg(F.max("session_id")).first()[0]
-    start = 1 if top is None else int(top) + 1
-    keyed = dense_number(new, [F.asc_nulls_last("session")], id_col="session_id", start=start, num_partitions=num_partitions)
-    return existing.select("session_id", "session").unionByName(keyed.select("session_id", "session"))
+    order = [*map(F.col, loads), F.asc_nulls_last("session")]
+    keyed = dense_number(new, order, id_col="session_id", start=start, num_partitions=num_partitions)
+    return keyed.select("session_id", "session", *loads)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.user_agent import parse_headers
 from clickmart.operators import approx, arrival, identity, quality, reports, sessions, staging
-from clickmart.plans import warehouse
+from clickmart.plans import daily, warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
 from clickmart.sources.tables import run_database
@@ -25,6 +25,7 @@ EVENT_LOG = "event_log"
 EVENT_FEED = "event_feed"
 SHOP_USERS = "shop_users"
 CSV_BATCHES = "csv_batches"
+FEED_DELIVERIES = "feed_deliveries"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +213,11 @@ def daily_feed_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_count.unionByName(warehouse.build_warehouse(raw, database=db))
 
 
+def run_daily_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the delivered events day by day, starting with empty tables."""
+    return daily.run_daily_loads(T.read_input(spark, data_dir, FEED_DELIVERIES), run_database(spark, "daily"))
+
+
 # --- streams -------------------------------------------------------------------
 
 

@@ -76,10 +76,10 @@ def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFr
     return df.join(parsed, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
 
 
-def feed_to_raw(feed: DataFrame, tz: str = "UTC", keep_header: bool = False) -> DataFrame:
+def feed_to_raw(feed: DataFrame, tz: str = "UTC", keep_header: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feed rows in the raw layout; text is copied unchanged and the header is
     replaced by its parsed summary (kept as it is with ``keep_header``).
-    A ``seq`` column of the feed is kept."""
+    A ``seq`` column of the feed is kept, and so are those that ``keep`` names."""
     enriched = join_parsed_headers(feed, "user_agent")
     seq = [F.col("seq")] if "seq" in feed.columns else []
     agent = F.col("user_agent") if keep_header else F.col("summary")
@@ -96,6 +96,7 @@ def feed_to_raw(feed: DataFrame, tz: str = "UTC", keep_header: bool = False) ->
         "session",
         "event_type",
         epoch_to_wall_clock(F.col("timestamp").cast("double"), tz).alias("event_timestamp"),
+        *keep,
     )
 
 

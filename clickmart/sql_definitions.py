@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = [_PACKAGE / "operators", _PACKAGE / "sources"]
+_FOLDERS = [_PACKAGE / "operators", _PACKAGE / "plans", _PACKAGE / "sources"]
 
 
 def sql_by_query() -> dict[str, str]:

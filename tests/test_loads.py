@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clickmart.functions.user_agent import parse_headers
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
 from compare import assert_same_rows
@@ -207,3 +208,12 @@ def test_feed_ingest_can_keep_the_header(spark, data_root):
     source = T.read_input(spark, os.path.join(data_root, "sf0.001"), "event_feed")
     loaded = feed.ingest_event_feed(source, f"{_db(spark)}.raw", keep_header=True)
     assert_same_rows(loaded.select("user_agent").collect(), source.select("user_agent").collect())
+
+
+def test_crawlers_count_as_desktop(spark):
+    # Made-up headers of crawlers that name a phone and its browser.
+    phone = "Mozilla/5.0 (Linux; Android 6.0.1; Nexus 5X) AppleWebKit/537.36 Chrome/99.0.4844.84 Mobile Safari/537.36"
+    headers = [f"{phone} (compatible; Googlebot/2.1; +http://bot.example)", "Mozilla/5.0 (iPhone; CPU iPhone OS 15_0) (compatible; my-spider)", phone]
+    parsed = parse_headers(spark.createDataFrame([(h,) for h in headers], "user_agent string")).collect()
+    assert [(r.device, r.os, r.browser) for r in parsed] == [("desktop", "Other", "Other")] * 2 + [("mobile", "Android", "Chrome Mobile")]
+    assert parsed[0].summary.startswith("Spider / Android 6.0.1")

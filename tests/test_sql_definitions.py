@@ -13,7 +13,7 @@ from clickmart.plans import jobs, warehouse
 from clickmart.sql_definitions import sql_by_query
 from compare import assert_same_rows
 
-TABLES = ["event_log", "event_feed", "csv_batches", "shop_users"]
+TABLES = ["event_log", "event_feed", "csv_batches", "shop_users", "feed_deliveries"]
 
 JOBS = {
     "build_users": warehouse.build_users_job,
