@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.keys import number_rows
+from clickmart.sources.csv_lines import csv_lines, line_records
 from clickmart.sources.feed import LOAD_COLUMNS, RAW_COLUMNS, create_raw_table, next_seq
 from clickmart.sources.tables import ensure_checkpoint_dir, spread
 
@@ -30,10 +31,6 @@ FIELD = f"(?:{QUOTED}|{PLAIN})"
 # and no match is empty.
 WELL_FORMED = f"^(?:,{FIELD})++\\z"
 NEXT_FIELD = f",({FIELD})"
-# One record of a file with its line end. Text after a closing quote stays in the
-# record, which makes it malformed.
-_FILE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+|\z)|(?!")[^,\n]*+)'
-RECORD = rf"{_FILE_FIELD}(?:,{_FILE_FIELD})*+(?:\n|\z)"
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
@@ -188,22 +185,9 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """``file_name, line_no, line``: the records of whole files (``path``, ``content``).
-
-    A record ends at LF or CRLF outside quotes. A field opened by a quote runs to its
-    closing quote, or to the end of the file where that is missing.
-    """
-    text = F.col("content").cast("string")
-    found = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 0), lambda r: r != F.lit(""))
-    lines = files.select(F.col("path").alias("file_name"), F.posexplode(found).alias("_at", "_record"))
-    return lines.select(
-        "file_name", (F.col("_at") + 1).cast("long").alias("line_no"), F.regexp_replace("_record", r"\r?\n\z", "").alias("line")
-    )
-
-
 def load_csv_files(spark: SparkSession, path: str, table_name: str, quarantine_table: str) -> DataFrame:
     """Append the CSV load files under ``path`` to the raw table; malformed records go
-    to the quarantine with their file's name instead of failing the load."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return load_csv_batches(file_records(files.select("path", "content")), table_name, quarantine_table)
+    to the quarantine with their file's name instead of failing the load. Large files are
+    read by many tasks, also where records span lines."""
+    ensure_checkpoint_dir(spark)
+    return load_csv_batches(line_records(csv_lines(spark.read, path)), table_name, quarantine_table)

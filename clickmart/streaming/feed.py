@@ -7,8 +7,8 @@ Sinks are written so that a micro-batch replayed after a failure changes
 nothing twice:
 
 * numbered appends to the raw table log their intent (stream, batch id, first
-  ``seq``, row count) before writing; a replayed batch finds its rows
-  already present, or rewrites them under the same numbers;
+  ``seq``, row count) before writing; a replayed batch gives its rows the same
+  numbers again and writes those that are missing;
 * deduplicated rows go to the file sink, which commits each batch once;
 * small complete results (counts per hour or per ten minutes) are rewritten
   whole each batch;
@@ -22,6 +22,7 @@ in its own window.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.functions.expressions import epoch_to_wall_clock, is_event, percent
-from clickmart.operators.keys import number_rows
+from clickmart.operators.keys import dense_number, number_rows
 from clickmart.sources import feed as feed_load
+from clickmart.sources.csv_lines import csv_lines, line_records
 from clickmart.sources.csv_load import LOAD_COLUMNS, QUARANTINE_COLUMNS, parse_records
+from clickmart.sources.tables import ensure_checkpoint_dir
 
 FEED_SCHEMA = T.StructType(
     [
@@ -97,16 +100,21 @@ def _log_table(spark: SparkSession, name: str) -> str:
 
 
 def append_numbered_batch(
-    rows: DataFrame, stream: str, batch_id: int, table_name: str, write: Callable[[DataFrame], None] | None = None
+    rows: DataFrame,
+    stream: str,
+    batch_id: int,
+    table_name: str,
+    write: Callable[[DataFrame], None] | None = None,
+    order: list[str] | None = None,
 ) -> None:
     """Append one micro-batch of ``stream``, numbered after the table's largest
     ``seq``, exactly once even when the batch is replayed.
 
     ``stream`` is the stream's checkpoint folder: batch ids start at 0 in each, so
-    several streams into one table are told apart by it. ``rows`` must recompute
-    row for row (a scan of the batch's files), which is what makes a replay number
-    its rows the same way. ``write`` appends the numbered rows; without it they
-    are in the raw layout already.
+    several streams into one table are told apart by it. A replay must number its
+    rows the same way: by ``order``, columns that tell all rows apart, or without it
+    because ``rows`` recompute row for row, as a scan of the batch's files does.
+    ``write`` appends the numbered rows; without it they are in the raw layout already.
     """
     spark = rows.sparkSession
     target = feed_load.create_raw_table(spark, table_name)
@@ -114,16 +122,17 @@ def append_numbered_batch(
     intent = spark.table(log).where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).collect()
     if intent:
         first, count = intent[0]["first_seq"], intent[0]["row_count"]
-        present = target.where(F.col("seq").between(first, first + count - 1)).count()
-        if present == count:
-            return
-        if present:
-            raise RuntimeError(f"batch {batch_id} of {table_name} is partly written")
     else:
         first, count = feed_load.next_seq(spark, table_name), rows.count()
-        intent = spark.createDataFrame([(stream, batch_id, first, count)], spark.table(log).schema)
-        intent.write.mode("append").insertInto(log)
-    numbered = number_rows(rows, start=first, stable=True)
+        planned = spark.createDataFrame([(stream, batch_id, first, count)], spark.table(log).schema)
+        planned.write.mode("append").insertInto(log)
+    numbered = dense_number(rows, [F.col(c) for c in order], id_col="seq", start=first) if order else number_rows(rows, start=first, stable=True)
+    if intent:
+        # The stopped attempt may have written all of the batch, some of it or nothing.
+        present = target.where(F.col("seq").between(first, first + count - 1)).select("seq")
+        numbered = numbered.join(present, "seq", "left_anti").checkpoint()
+        if numbered.isEmpty():
+            return
     if write is not None:
         write(numbered)
     else:
@@ -147,17 +156,41 @@ def stream_load_csv_files(stream: DataFrame, table_name: str, quarantine_table:
     """Load arriving load-record files: valid records into the raw table,
     malformed ones into the quarantine (rewritten per batch, so a replay
     does not repeat them)."""
+    return _load_records(stream, lambda batch: batch, table_name, quarantine_table, checkpoint)
+
+
+def stream_csv_folder(
+    spark: SparkSession, folder: str, table_name: str, quarantine_table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the CSV files that have arrived in ``folder`` since the last run.
+
+    Records may span lines and are found as in ``load_csv_files``. Each file is loaded once,
+    under whatever name it comes; the checkpoint folder remembers the names. Files must
+    appear whole, as by a move into the folder.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return _load_records(csv_lines(reader, folder), line_records, table_name, quarantine_table, checkpoint)
+
+
+def _load_records(
+    stream: DataFrame, records: Callable[[DataFrame], DataFrame], table_name: str, quarantine_table: str, checkpoint: str
+) -> DataFrame:
+    """Load the ``records`` of each micro-batch. Records are told apart by file and number,
+    which also fixes their ``seq``."""
     spark = stream.sparkSession
-    columns = ", ".join(f"`{c}` {t}" for c, t in [("file_name", "string"), ("line_no", "bigint"), ("line", "string")])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quarantine_table} ({columns}, batch_id bigint) USING parquet PARTITIONED BY (batch_id)"
-    )
+    columns = "file_name string, line_no bigint, line string, batch string"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quarantine_table} ({columns}) USING parquet PARTITIONED BY (batch)")
+    own = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]  # batch ids start at 0 in every stream
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch)
-        append_numbered_batch(parsed.where(F.col("_valid")).select(*LOAD_COLUMNS), checkpoint, batch_id, table_name)
-        rejected = parsed.where(~F.col("_valid")).select(*QUARANTINE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+        ensure_checkpoint_dir(batch.sparkSession)
+        parsed = parse_records(records(batch)).checkpoint()
+        rejected = parsed.where(~F.col("_valid")).select(*QUARANTINE_COLUMNS, F.lit(f"{own}-{batch_id}").alias("batch"))
         with_dynamic_overwrite(batch.sparkSession, lambda: rejected.write.mode("overwrite").insertInto(quarantine_table))
+        valid = parsed.where(F.col("_valid")).select("file_name", "line_no", *LOAD_COLUMNS)
+        append_numbered_batch(valid, checkpoint, batch_id, table_name, order=["file_name", "line_no"])
 
     run_available(stream, checkpoint, sink)
     fresh_table(spark, quarantine_table)

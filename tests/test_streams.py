@@ -82,6 +82,58 @@ def test_replayed_batch_is_written_once(spark, feed_rows):
     assert spark.table(table).count() == feed_rows.count()
 
 
+def test_half_written_batch_is_completed(spark, feed_rows):
+    table = f"{_db(spark)}.raw"
+    rows = feed_rows.select(*feed.FEED_COLUMNS)
+
+    def half(numbered):
+        feed.append_feed(numbered.where("seq % 2 = 0"), table)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        streams.append_numbered_batch(rows, "stream", 0, table, half)
+    assert 0 < spark.table(table).count() < rows.count()
+    streams.append_numbered_batch(rows, "stream", 0, table, lambda numbered: feed.append_feed(numbered, table))
+    assert_same_rows(spark.table(table).select(*feed.LOAD_COLUMNS).collect(), feed.feed_to_raw(rows).select(*feed.LOAD_COLUMNS).collect(), "repaired")
+
+
+def test_csv_folder_over_stops_and_resent_files(spark, scratch_dir, data_root, monkeypatch):
+    files = T.read_input(spark, os.path.join(data_root, "sf0.001"), "csv_files").orderBy("file_name").collect()
+    folder, db = os.path.join(scratch_dir, "landing"), _db(spark)
+    target = f"{db}.raw", f"{db}.quarantine", os.path.join(scratch_dir, "checkpoint")
+
+    def arrive(some, suffix=""):
+        for row in some:
+            path = os.path.join(folder, row.file_name + suffix)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", newline="") as out:
+                out.write(row.content)
+
+    arrive(files[:4])
+    streams.stream_csv_folder(spark, folder, *target, files_per_batch=2)
+    # The next run stops after it has written a batch but before the stream notes it.
+    append = streams.append_numbered_batch
+
+    def stop(*args, **options):
+        append(*args, **options)
+        raise InterruptedError
+
+    arrive(files[4:])
+    arrive(files[:1], "-again")
+    monkeypatch.setattr(streams, "append_numbered_batch", stop)
+    with pytest.raises(Exception, match="InterruptedError"):
+        streams.stream_csv_folder(spark, folder, *target, files_per_batch=3)
+    monkeypatch.undo()
+    loaded = streams.stream_csv_folder(spark, folder, *target, files_per_batch=3)
+    again = streams.stream_csv_folder(spark, folder, *target)
+    n = loaded.count()
+    assert tuple(again.agg(F.count(F.lit(1)), F.count_distinct("seq"), F.min("seq"), F.max("seq")).first()) == (n, n, 1, n)
+    batch = csv_load.load_csv_files(spark, folder, f"{db}.batch", f"{db}.batch_quarantine")
+    assert_same_rows(loaded.select(*feed.LOAD_COLUMNS).collect(), batch.select(*feed.LOAD_COLUMNS).collect(), "csv folder")
+    columns = csv_load.QUARANTINE_COLUMNS
+    assert_same_rows(spark.table(f"{db}.quarantine").select(*columns).collect(), spark.table(f"{db}.batch_quarantine").select(*columns).collect(), "quarantine")
+
+
 def test_two_streams_into_one_table_lose_nothing(spark, scratch_dir, feed_rows):
     table = f"{_db(spark)}.raw"
     landing = os.path.join(scratch_dir, "landing")
