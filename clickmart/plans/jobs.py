@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.user_agent import parse_headers
-from clickmart.operators import approx, arrival, identity, quality, reports, sessions, staging
+from clickmart.operators import approx, arrival, identity, journeys, quality, reports, sessions, staging
 from clickmart.plans import daily, warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
@@ -174,12 +174,20 @@ purchase_to_outcome_time_job = _report(reports.purchase_to_outcome_time)
 user_conversion_share_job = _report(reports.user_conversion_share)
 top_users_by_events_job = _report(reports.top_users_by_events)
 user_identity_groups_job = _report(identity.user_identity_groups)
+page_transitions_job = _report(journeys.page_transitions)
+user_name_history_job = _report(journeys.user_name_history)
+products_viewed_together_job = _report(journeys.products_viewed_together)
 approx_conversion_rate_job = _report(approx.approx_conversion_rate)
 approx_session_duration_quantiles_job = _report(approx.approx_session_duration_quantiles)
 approx_daily_unique_users_job = _report(approx.approx_daily_unique_users)
 approx_top_products_job = _report(approx.approx_top_products)
 
 
+def build_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the order table."""
+    return T.replace_table(journeys.build_orders(_log(spark, data_dir)), T.ORDERS, run_database(spark, "orders"))
+
+
 def feed_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows arriving beyond each lateness threshold, in storage order."""
     return arrival.feed_arrival_lateness(T.read_input(spark, data_dir, EVENT_FEED))

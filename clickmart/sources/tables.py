@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 USERS = "users"
 SESSIONS = "sessions"
 STAGING = "staging_event_log"
+ORDERS = "orders"
 MART_USER_PATTERN = "mart_user_pattern"
 MART_CONVERSION_RATE = "mart_conversion_rate"
 MART_ERROR_RATE = "mart_error_rate"
