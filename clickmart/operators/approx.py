@@ -10,7 +10,9 @@ Everything that can be exact cheaply (row and session counts) stays exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import DEFAULT_HOST
@@ -21,6 +23,7 @@ from clickmart.operators.sessions import session_facts, session_spans
 
 # Log2 of the sketch's bucket count.
 SKETCH_LG_K = 16
+TRACKED_PRODUCTS = 65_536
 # Rank accuracy of the quantile summaries: 1 / 10,000 of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -61,17 +64,47 @@ def approx_daily_unique_users(events: DataFrame) -> DataFrame:
 
 
 def approx_top_products(events: DataFrame, share: float = 0.01, host: str = DEFAULT_HOST) -> DataFrame:
-    """Products drawing at least ``share`` of all product clicks.
+    """Products drawing at least ``share`` of all product clicks, with estimated clicks.
+
+    One summary of frequent values counts them all. It tracks TRACKED_PRODUCTS at most,
+    however many product numbers occur, and is off by less than 0.01% of all clicks.
+    """
+    clicks = events.where(F.col("event_type") == "click").select(product_number(F.col("url"), host).alias("product"))
+    most = math.ceil(1 / share) + 1  # no more products can reach the share
+    found = clicks.where("product IS NOT NULL").agg(
+        F.call_function("approx_top_k", F.col("product"), F.lit(most), F.lit(TRACKED_PRODUCTS)).alias("found"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    products = found.select("total", F.inline("found"))
+    return products.where(F.col("count") >= F.lit(share) * F.col("total")).select(F.col("item").alias("product"), F.col("count").alias("clicks"))
+
+
+def day_summaries(events: DataFrame) -> DataFrame:
+    """``day, users``: a sketch of each day's active users. It holds up to 2^16 of them as
+    they are and never more, so a day's size has a bound."""
+    active = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    return active.groupBy(F.to_date("event_timestamp").alias("day")).agg(F.theta_sketch_agg("user_id", SKETCH_LG_K).alias("users"))
 
-    Click counts per product are combined map-side, so only one row per
-    product and task crosses the network; the counts returned are exact,
-    which is within any estimate tolerance.
+
+def rolling_active_users(summaries: DataFrame) -> DataFrame:
+    """Active users of the 7 and 28 days that end with each day, and those of the 7 days who
+    were active in the 7 days before too, all estimated from ``day_summaries``.
+
+    A day may have several summaries, as from late rows or a repeated load: they are united.
     """
-    clicks = events.where(F.col("event_type") == F.lit("click")).select(
-        product_number(F.col("url"), host).alias("product")
-    ).where(F.col("product").isNotNull())
-    counts = clicks.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("clicks"))
-    # Product numbers come from free text, so their number has no bound: only sums are brought together.
-    total = counts.agg(F.sum("clicks").alias("_total"))
-    with_total = counts.crossJoin(F.broadcast(total))
-    return with_total.where(F.col("clicks") >= F.lit(share) * F.col("_total")).select("product", "clicks")
+    days = summaries.select("day").distinct()
+    # Each summary takes part in the 28 days that begin with its own.
+    reach = summaries.select("users", F.posexplode(F.sequence("day", F.date_add("day", 27))).alias("age", "day"))
+
+    def united(least: int, below: int) -> Column:
+        return F.theta_union_agg(F.when((F.col("age") >= least) & (F.col("age") < below), F.col("users")), SKETCH_LG_K)
+
+    windows = reach.join(F.broadcast(days), "day").groupBy("day").agg(
+        united(0, 7).alias("week"), united(7, 14).alias("before"), united(0, 28).alias("month")
+    )
+    return windows.select(
+        "day",
+        F.theta_sketch_estimate("week").alias("users_7d"),
+        F.theta_sketch_estimate("month").alias("users_28d"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_intersection("week", "before")), F.lit(0)).cast("long").alias("returning_7d"),
+    )

@@ -208,8 +208,8 @@ def _finish_load(spark: SparkSession, database: str, start: tuple, finished: int
     if finished:
         totals = totals.unionByName(spark.table(f"{database}.{_turn(TOTALS, finished)}"))
     totals = totals.groupBy(*_KEYS).agg(*[F.sum(c).cast("decimal(38,0)").alias(c) for c in _MEASURES])
-    totals = T.replace_table(totals, _turn(TOTALS, finished + 1), database)
-    _at_once(*[lambda mart=mart: T.replace_table(_mart_of(totals, mart), _turn(mart, finished + 1), database) for mart in SUMS])
+    totals = T.overwrite_table(totals, _turn(TOTALS, finished + 1), database)
+    _at_once(*[lambda mart=mart: T.overwrite_table(_mart_of(totals, mart), _turn(mart, finished + 1), database) for mart in SUMS])
     channels = spark.table(f"{database}.{_turn(T.MART_CONVERSION_RATE, finished + 1)}").collect()
     rates = {r.inflow_type: r.success_rate for r in channels}
     row = (load_no, day, loaded, new, reopened, rates.get("organic"), rates.get("ad"), last_seq, last_session)

@@ -26,6 +26,7 @@ EVENT_FEED = "event_feed"
 SHOP_USERS = "shop_users"
 CSV_BATCHES = "csv_batches"
 FEED_DELIVERIES = "feed_deliveries"
+DAY_SUMMARIES = "day_summaries"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +184,13 @@ approx_daily_unique_users_job = _report(approx.approx_daily_unique_users)
 approx_top_products_job = _report(approx.approx_top_products)
 
 
+def rolling_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's users, then answer from the summaries alone."""
+    name = f"{run_database(spark, 'rolling')}.{DAY_SUMMARIES}"
+    approx.day_summaries(_log(spark, data_dir)).write.mode("append").saveAsTable(name)
+    return approx.rolling_active_users(spark.table(name))
+
+
 def build_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the order table."""
     return T.replace_table(journeys.build_orders(_log(spark, data_dir)), T.ORDERS, run_database(spark, "orders"))
@@ -203,7 +211,7 @@ def upsert_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     db = run_database(spark, "upsert")
     keys = T.replace_table(staging.build_sessions(_log(spark, data_dir)), "sessions", db)
     arriving = T.read_input(spark, data_dir, EVENT_FEED)
-    return T.replace_table(staging.upsert_sessions(keys, arriving), "sessions_extended", db)
+    return T.create_table_as(staging.upsert_sessions(keys, arriving), "sessions_extended", db)
 
 
 def duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:

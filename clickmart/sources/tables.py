@@ -44,12 +44,27 @@ def qualified(name: str, database: str | None = None) -> str:
 
 
 def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Full refresh: store ``df`` as table ``name`` (replacing an earlier one)
-    and return the stored table."""
+    """Full refresh: store ``df`` under ``name`` and return the stored table.
+
+    ``name`` is a view on one of two tables. The new version is written to the other one,
+    and the view is switched only once it is complete. So a build that fails leaves the
+    earlier version readable, and ``df`` may read from it.
+    """
     spark = df.sparkSession
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     full = qualified(name, database)
+    shown = spark.sql(f"SHOW TBLPROPERTIES {full} ('version')").first().value if spark.catalog.tableExists(full) else "0"
+    version = "0" if shown == "1" else "1"
+    overwrite_table(df, f"{name}__{version}", database)
+    spark.sql(f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ('version' = '{version}') AS SELECT * FROM {full}__{version}")
+    return spark.table(full)
+
+
+def overwrite_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` in place of an earlier one, which is gone at once."""
+    spark = df.sparkSession
+    full = qualified(name, database)
     df.write.mode("overwrite").format("parquet").saveAsTable(full)
     return spark.table(full)
 
