@@ -19,6 +19,7 @@ from clickmart.plans import daily, warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
 from clickmart.sources.tables import run_database
+from clickmart.streaming import activity
 from clickmart.streaming import feed as streams
 
 EVENT_LOG = "event_log"
@@ -274,7 +275,8 @@ def stream_payment_failure_windows_job(spark: SparkSession, data_dir: str) -> Da
 
 def stream_session_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     db, checkpoint = _stream_scope(spark, "stream_sessions")
-    return streams.stream_session_activity(_feed_stream(spark, data_dir), f"{db}.session_activity_changes", checkpoint)
+    log = T.shared_dir(spark, f"streams/{db}-changes")
+    return activity.stream_session_activity(_feed_stream(spark, data_dir), "session_activity", log, checkpoint, db)
 
 
 def stream_conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ nothing twice:
 * deduplicated rows go to the file sink, which commits each batch once;
 * small complete results (counts per hour or per ten minutes) are rewritten
   whole each batch;
-* per-session summaries are appended as a change log keyed by session and
-  batch id, and the current summary is the latest row per session.
+* what a batch changes in the sessions behind the conversion mart is appended to a
+  log keyed by session and batch id; the latest row per session counts.
 
 Late rows are never dropped: the hourly and ten-minute counts keep their
 (small) state without a watermark, so a row arriving days late still counts
@@ -307,29 +307,6 @@ def latest_per_key(log: DataFrame, key: str) -> DataFrame:
     return newest.select(key, "_row.*")
 
 
-def stream_session_activity(stream: DataFrame, log_name: str, checkpoint: str) -> DataFrame:
-    """A per-session activity summary kept current as the feed streams in."""
-    sessions = stream.where(F.col("session").isNotNull()).groupBy("session").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min(_event_time()).alias("first_time"),
-        F.max(_event_time()).alias("last_time"),
-        F.collect_set("id").alias("_users"),
-        F.count_if(is_event("event_type", "purchase")).alias("purchases"),
-        F.count_if(is_event("event_type", "success")).alias("successes"),
-    )
-    _append_changes(sessions, log_name, checkpoint)
-    current = latest_per_key(fresh_table(stream.sparkSession, log_name), "session")
-    return current.select(
-        "session",
-        F.col("events").cast("long"),
-        "first_time",
-        "last_time",
-        F.size("_users").cast("long").alias("users"),
-        F.col("purchases").cast("long"),
-        F.col("successes").cast("long"),
-    )
-
-
 def stream_conversion_rate(stream: DataFrame, log_name: str, mart_name: str, checkpoint: str) -> DataFrame:
     """The channel conversion mart kept current while raw rows stream in.
 

@@ -152,11 +152,11 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
 
 
-def test_top_products_compare_counts_where_they_are(spark, data_root):
+def test_top_products_come_from_one_summary(spark, data_root):
     events = spark.read.parquet(os.path.join(data_root, "sf0.001", "event_log.parquet"))
     plan = approx.approx_top_products(events)._jdf.queryExecution().executedPlan().toString()
-    # A window over all products would bring them into one task.
-    assert "Window" not in plan and "BroadcastNestedLoopJoin" in plan
+    # Only summaries are exchanged, never a row for each product.
+    assert "approx_top_k" in plan and "hashpartitioning" not in plan and "Window" not in plan
 
 
 def test_top_products_cover_every_heavy_product(spark, data_root):

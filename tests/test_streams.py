@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickmart.operators import marts
 from clickmart.sources import csv_load, feed
 from clickmart.sources import tables as T
+from clickmart.streaming import activity
 from clickmart.streaming import feed as streams
 from compare import assert_same_rows
 
@@ -183,18 +184,38 @@ def test_stream_failure_windows(spark, scratch_dir, feed_rows):
     assert_same_rows(got, batch.collect(), "failure windows")
 
 
-def test_stream_session_activity(spark, scratch_dir, feed_rows):
-    log = f"{_db(spark)}.changes"
-    result = _two_runs(
-        spark, scratch_dir, feed_rows, streams.FEED_SCHEMA,
-        lambda s, c: streams.stream_session_activity(s, log, c),
-    )
+def _activity(rows):
     t = F.timestamp_seconds("timestamp").cast("timestamp_ntz")
-    batch = feed_rows.where(F.col("session").isNotNull()).groupBy("session").agg(
+    return rows.where(F.col("session").isNotNull()).groupBy("session").agg(
         F.count(F.lit(1)).alias("events"), F.min(t), F.max(t), F.count_distinct("id"),
         F.count_if(F.col("event_type") == "purchase"), F.count_if(F.col("event_type") == "success"),
     )
-    assert_same_rows(result.collect(), batch.collect(), "session activity")
+
+
+def test_stream_session_activity(spark, scratch_dir, feed_rows):
+    db = _db(spark)
+    result = _two_runs(
+        spark, scratch_dir, feed_rows, streams.FEED_SCHEMA,
+        lambda s, c: activity.stream_session_activity(s, "activity", os.path.join(scratch_dir, "log"), c, db),
+    )
+    assert_same_rows(result.collect(), _activity(feed_rows).collect(), "session activity")
+
+
+def test_session_changes_of_several_days(spark, scratch_dir, feed_rows):
+    # The days on which rows are received are made up: two arrive in one micro-batch.
+    received = feed_rows.withColumn("day", F.date_add(F.lit("2026-03-01").cast("date"), F.pmod(F.xxhash64("ip", "timestamp"), F.lit(3)).cast("int")))
+    landing, log = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "log")
+    for days in ("day < '2026-03-03'", "day = '2026-03-03'"):
+        received.where(days).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(received.schema).parquet(landing)
+        changes = activity.stream_activity_changes(stream, log, os.path.join(scratch_dir, "checkpoint"), F.col("day"))
+    want = []
+    for day in [r.day for r in received.select("day").distinct().collect()]:
+        touched = received.where(F.col("day") == day).select("session").distinct()
+        sofar = _activity(received.where(F.col("day") <= day).join(touched, "session", "left_semi"))
+        want += [(day, *r) for r in sofar.collect()]
+    assert_same_rows(changes.collect(), want, "changes")
+    assert_same_rows(activity.compacted(changes).drop("batch_day").collect(), _activity(feed_rows).collect(), "compacted")
 
 
 def test_stream_conversion_equals_batch_mart(spark, scratch_dir, data_root):
