@@ -187,7 +187,7 @@ def find_near_copies(
 
     placed = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).checkpoint()
     text = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
-    smallest = placed.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min(text).alias("first"))
+    smallest = placed.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min(text).alias("first")).checkpoint()
     return placed.join(smallest, "group", "left").select(
         "doc_id",
         "text_hash",

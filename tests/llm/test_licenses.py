@@ -32,6 +32,28 @@ def test_exact_phrases_and_changed_notices(make_docs):
     assert find_licenses(make_docs([])).collect() == []
 
 
+def test_labels_do_not_depend_on_the_corpus(make_docs):
+    title = "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that it is free"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    second = "2. Redistributions must reproduce the notice in the documentation and/or other materials provided with the distribution."
+    third = "3. Neither the name of X Inc nor the names of its contributors may be used to endorse or promote products derived from this software without permission."
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    texts = {
+        title: {"gpl-2"},
+        f"some prose {title} more prose": {"gpl-2"},
+        f"Copyright X. {isc}": {"isc"},
+        f"{bsd} 1. Keep it. {second} {end}": {"bsd", "bsd-2"},
+        f"{bsd} 1. Keep it. {second} {third} {end}": {"bsd", "bsd-3"},
+        "This program is under the GNU Affero General Public License": {"agpl-3"},
+        "the public may use the software for a fee": set(),
+    }
+    for copies in (1, 40):  # in the second corpus the words of the notices are common
+        rows = [(k, text) for k, text in enumerate(texts) for _ in range(copies)]
+        found = find_licenses(make_docs(rows)).collect()
+        assert len(found) == len(rows) and all({p.label for p in r.places} == list(texts.values())[r.doc_id] for r in found)
+
+
 def test_notices_cut_by_the_ends_of_a_text(make_docs):
     whole = "licensed under the GNU General Public License version 2"
     rows = [
