@@ -29,7 +29,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
     while True:
-        session_label = edges.join(labels, "user_id").groupBy("session").agg(F.min("label").alias("label"))
+        # Written out, so that a session of very many users can be split in the next join.
+        session_label = edges.join(labels, "user_id").groupBy("session").agg(F.min("label").alias("label")).checkpoint()
         offered = edges.join(session_label, "session").groupBy("user_id").agg(F.min("label").alias("offer"))
         proposed = labels.join(offered, "user_id", "left").select(
             "user_id",
