@@ -130,3 +130,19 @@ def with_next_row(
         for v in values
     ]
     return joined.select(*df.columns, *filled)
+
+
+def running_totals(df: DataFrame, order_by: list[Column], values: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+    """Add for each of ``values`` its total over all rows up to and including this one.
+
+    ``order_by`` must order the rows totally. As in ``dense_number``, each range of rows is
+    added up on its own, and a table with one row per range holds what came before.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partition_count(df, num_partitions), *order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    upto = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    sums = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_{name}") for name, v in values.items()])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_range", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in values])
+    totals = [(F.sum(v).over(upto) + F.col(f"_{name}")).alias(name) for name, v in values.items()]
+    return ranged.join(F.broadcast(offsets), "_range").select(*df.columns, *totals)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.user_agent import parse_headers
-from clickmart.operators import approx, arrival, identity, journeys, quality, reports, sessions, staging
+from clickmart.operators import approx, arrival, identity, journeys, quality, reports, sessions, staging, visits
 from clickmart.plans import daily, warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
@@ -179,6 +179,7 @@ user_identity_groups_job = _report(identity.user_identity_groups)
 page_transitions_job = _report(journeys.page_transitions)
 user_name_history_job = _report(journeys.user_name_history)
 products_viewed_together_job = _report(journeys.products_viewed_together)
+sales_credit_by_channel_job = _report(visits.sales_credit_by_channel)
 approx_conversion_rate_job = _report(approx.approx_conversion_rate)
 approx_session_duration_quantiles_job = _report(approx.approx_session_duration_quantiles)
 approx_daily_unique_users_job = _report(approx.approx_daily_unique_users)
@@ -197,6 +198,14 @@ def build_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.replace_table(journeys.build_orders(_log(spark, data_dir)), T.ORDERS, run_database(spark, "orders"))
 
 
+def restore_lost_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sessions of events that lost theirs, and store the raw table with them."""
+    db = run_database(spark, "restored")
+    found = T.replace_table(visits.find_lost_sessions(_log(spark, data_dir)), "lost_sessions", db)
+    T.replace_table(visits.restore_sessions(_log(spark, data_dir), found), "raw_event_log", db)
+    return found
+
+
 def feed_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows arriving beyond each lateness threshold, in storage order."""
     return arrival.feed_arrival_lateness(T.read_input(spark, data_dir, EVENT_FEED))

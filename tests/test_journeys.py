@@ -10,6 +10,7 @@ from itertools import combinations, groupby
 import pytest
 
 from clickmart.operators.journeys import build_orders, products_viewed_together, user_name_history
+from clickmart.operators.visits import find_lost_sessions, restore_sessions
 from clickmart.sources.feed import RAW_SCHEMA
 
 START = dt.datetime(2026, 3, 1)
@@ -62,3 +63,12 @@ def test_orders_take_the_next_event_as_their_outcome(spark, log):
     orders = build_orders(log([(1, "a", url, "s", kind, k) for k, kind in enumerate(kinds)])).orderBy("order_seq").collect()
     assert [(r.order_seq, r.outcome) for r in orders] == [(1, "success"), (3, None), (6, None), (7, "cancel"), (9, None)]
     assert {r.product for r in orders} == {12} and orders[0].outcome_at == START + dt.timedelta(seconds=1)
+
+
+def test_lost_sessions_within_and_beyond_the_longest_pause(spark, log):
+    rows = [(1, "a", None, "near", None, 300), (1, "a", None, "far", None, 901), (2, "a", None, "other", None, 600)]
+    rows += [(1, "a", None, None, None, t) for t in (600, 599, 601, 0, 1202, None)]
+    found = find_lost_sessions(log(rows)).orderBy("seq").collect()
+    assert [(r.candidates, r.session) for r in found] == [(1, "near"), (1, "near"), (1, "far"), (1, "near"), (0, None), (0, None)]
+    restored = restore_sessions(log(rows), spark.createDataFrame(found)).orderBy("seq").collect()
+    assert [r.session for r in restored] == ["near", "far", "other", "near", "near", "far", "near", None, None]
