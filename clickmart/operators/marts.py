@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import MICROS_PER_SECOND, is_event, percent, round2
-from clickmart.operators.sessions import session_entry, session_spans, user_session_summary
+from clickmart.operators.sessions import session_spans, user_session_summary
 
 ENVIRONMENT = ["device", "os", "browser"]
 
