@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.user_agent import parse_headers
 from clickmart.operators import approx, arrival, identity, journeys, quality, reports, sessions, staging, visits
-from clickmart.plans import daily, warehouse
+from clickmart.plans import daily, releases, warehouse
 from clickmart.sources import csv_load, feed, jdbc
 from clickmart.sources import tables as T
 from clickmart.sources.tables import run_database
@@ -206,6 +206,13 @@ def restore_lost_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def repair_repeated_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the warehouse as it is, then without events that were loaded again."""
+    db = run_database(spark, "repaired")
+    releases.build_release(_log(spark, data_dir), db)
+    return releases.repair_repeated_loads(spark, db)
+
+
 def feed_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows arriving beyond each lateness threshold, in storage order."""
     return arrival.feed_arrival_lateness(T.read_input(spark, data_dir, EVENT_FEED))
