@@ -298,8 +298,7 @@ def stream_session_activity_job(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion mart maintained over the raw table read as a stream."""
     db, checkpoint = _stream_scope(spark, "stream_conversion")
-    raw_schema = feed.RAW_SCHEMA
-    stream = streams.read_parquet_stream(spark, data_dir, raw_schema, f"{EVENT_LOG}.parquet")
+    stream = streams.read_table_stream(spark, data_dir, EVENT_LOG, feed.RAW_SCHEMA)
     return streams.stream_conversion_rate(
         stream, f"{db}.session_conversion_changes", f"{db}.mart_conversion_rate", checkpoint
     )

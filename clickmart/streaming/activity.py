@@ -17,11 +17,10 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickmart.functions.expressions import MICROS_PER_SECOND, is_event
 from clickmart.sources import tables as T
+from clickmart.streaming.feed import state_on_disk
 
 _COUNTS = ["events", "first_micros", "last_micros", "users", "purchases", "successes"]
 _STATE = ", ".join(f"{c} long" for c in _COUNTS)
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class _Activity(StatefulProcessor):
@@ -92,13 +91,9 @@ def stream_activity_changes(stream: DataFrame, log_path: str, checkpoint: str, d
         F.col("day").cast("date").alias("batch_day"), "session", "events", time("first_micros").alias("first_time"),
         time("last_micros").alias("last_time"), "users", "purchases", "successes",
     )
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)  # the store that can hold state of several kinds
-    try:
+    with state_on_disk(spark):  # that store can hold state of several kinds
         query = log.writeStream.format("parquet").option("path", log_path).option("checkpointLocation", checkpoint)
         query.trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.set(_STORE, before)
     return spark.read.schema(log.schema).parquet(log_path)
 
 

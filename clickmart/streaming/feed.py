@@ -23,7 +23,8 @@ in its own window.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,25 @@ def read_parquet_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The input table ``<data_dir>/<name>.parquet`` as a stream, stored as one file or as a
+    folder of files."""
+    # As a pattern: Spark takes a plain path of a stream for a folder.
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, so that it may outgrow the memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``sink`` and stop."""
     query = (
@@ -217,15 +237,9 @@ def stream_dedup_event_feed(stream: DataFrame, output_path: str, checkpoint: str
     spark = stream.sparkSession
     key = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in feed_load.FEED_COLUMNS])), 256))
     distinct_rows = stream.withColumn("_row_key", key).dropDuplicates(["_row_key"]).drop("_row_key")
-    query = (
-        distinct_rows.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    sink = distinct_rows.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint)
+    with state_on_disk(spark):
+        sink.outputMode("append").trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(FEED_SCHEMA).parquet(output_path)
 
 
@@ -289,14 +303,9 @@ def _append_changes(updated: DataFrame, log_name: str, checkpoint: str, after_ba
         if after_batch is not None:
             after_batch(batch.sparkSession)
 
-    query = (
-        updated.writeStream.foreachBatch(sink)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with state_on_disk(updated.sparkSession):
+        query = updated.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", checkpoint)
+        query.trigger(availableNow=True).start().awaitTermination()
 
 
 def latest_per_key(log: DataFrame, key: str) -> DataFrame:

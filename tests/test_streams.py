@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.operators import marts
+from clickmart.plans import jobs
 from clickmart.sources import csv_load, feed
 from clickmart.sources import tables as T
 from clickmart.streaming import activity
@@ -241,3 +242,15 @@ def test_stream_csv_files_equal_batch_load(spark, scratch_dir, data_root):
     assert_same_rows(result.select(*feed.LOAD_COLUMNS).collect(), batch.collect(), "stream csv load")
     rejected = spark.table(f"{db}.quarantine").select(*csv_load.QUARANTINE_COLUMNS)
     assert_same_rows(rejected.collect(), csv_load.quarantine_records(records).collect(), "stream quarantine")
+
+
+def _in_folder(df, data_dir: str, name: str) -> None:
+    """Store ``df`` as an input table of several files."""
+    df.repartition(3).write.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def test_conversion_of_a_table_in_several_files(spark, scratch_dir, data_root):
+    raw = T.read_input(spark, os.path.join(data_root, "odd"), "event_log")
+    _in_folder(raw, scratch_dir, "event_log")
+    result = jobs.stream_conversion_rate_job(spark, scratch_dir)
+    assert_same_rows(result.collect(), marts.conversion_rate(raw, key="session").collect(), "conversion")
