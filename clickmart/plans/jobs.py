@@ -255,7 +255,7 @@ def run_daily_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_parquet_stream(spark, data_dir, streams.FEED_SCHEMA, f"{EVENT_FEED}.parquet")
+    return streams.read_table_stream(spark, data_dir, EVENT_FEED, streams.FEED_SCHEMA)
 
 
 def _stream_scope(spark: SparkSession, purpose: str) -> tuple[str, str]:

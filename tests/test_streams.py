@@ -254,3 +254,9 @@ def test_conversion_of_a_table_in_several_files(spark, scratch_dir, data_root):
     _in_folder(raw, scratch_dir, "event_log")
     result = jobs.stream_conversion_rate_job(spark, scratch_dir)
     assert_same_rows(result.collect(), marts.conversion_rate(raw, key="session").collect(), "conversion")
+
+
+def test_hourly_counts_of_a_table_in_several_files(spark, scratch_dir, feed_rows):
+    _in_folder(feed_rows, scratch_dir, "event_feed")
+    result = jobs.stream_hourly_event_counts_job(spark, scratch_dir)
+    assert result.agg(F.sum("events")).first()[0] == feed_rows.where("timestamp is not null").count()
