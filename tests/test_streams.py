@@ -260,3 +260,9 @@ def test_hourly_counts_of_a_table_in_several_files(spark, scratch_dir, feed_rows
     _in_folder(feed_rows, scratch_dir, "event_feed")
     result = jobs.stream_hourly_event_counts_job(spark, scratch_dir)
     assert result.agg(F.sum("events")).first()[0] == feed_rows.where("timestamp is not null").count()
+
+
+def test_ingest_of_a_feed_in_several_files(spark, scratch_dir, feed_rows):
+    _in_folder(feed_rows, scratch_dir, "event_feed")
+    result = jobs.stream_ingest_event_feed_job(spark, scratch_dir).select(*feed.LOAD_COLUMNS)
+    assert_same_rows(result.collect(), feed.feed_to_raw(feed_rows).select(*feed.LOAD_COLUMNS).collect(), "ingest")
