@@ -266,3 +266,10 @@ def test_ingest_of_a_feed_in_several_files(spark, scratch_dir, feed_rows):
     _in_folder(feed_rows, scratch_dir, "event_feed")
     result = jobs.stream_ingest_event_feed_job(spark, scratch_dir).select(*feed.LOAD_COLUMNS)
     assert_same_rows(result.collect(), feed.feed_to_raw(feed_rows).select(*feed.LOAD_COLUMNS).collect(), "ingest")
+
+
+def test_failure_windows_of_a_feed_in_several_files(spark, scratch_dir, feed_rows):
+    _in_folder(feed_rows, scratch_dir, "event_feed")
+    result = jobs.stream_payment_failure_windows_job(spark, scratch_dir)
+    fails = feed_rows.where("timestamp is not null and event_type = 'fail'").count()
+    assert result.agg(F.sum("fails")).first()[0] == fails > 0
