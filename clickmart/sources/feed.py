@@ -8,6 +8,8 @@ after the table's largest ``seq`` and appends them in one write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +71,13 @@ def next_seq(spark: SparkSession, name: str) -> int:
 def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFrame:
     """Add ``device``, ``os``, ``browser`` and ``summary`` for every row.
 
-    Each distinct header is parsed once. Adaptive execution sees how large the
-    parsed table is and broadcasts it if it is small.
+    Each distinct header is parsed once. The parsed table is written out, so that
+    Spark knows its size and broadcasts it if it is small. The rows then stay where
+    they are instead of being gathered by header, where common ones fill a task.
     """
-    parsed = parse_headers(df.select(header_col).distinct(), header_col)
+    path = tables.shared_dir(df.sparkSession, f"headers/{uuid.uuid4().hex}")
+    parse_headers(df.select(header_col).distinct(), header_col).write.parquet(path)
+    parsed = df.sparkSession.read.parquet(path)
     return df.join(parsed, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
 
 
@@ -108,8 +113,7 @@ def ingest_event_feed(feed: DataFrame, table_name: str, tz: str = "UTC", keep_he
     """
     spark = feed.sparkSession
     create_raw_table(spark, table_name)
-    rows = tables.spread(feed.select(*FEED_COLUMNS))
-    append_feed(number_rows(rows, start=next_seq(spark, table_name), stable=True), table_name, tz, keep_header)
+    append_feed(number_rows(feed.select(*FEED_COLUMNS), start=next_seq(spark, table_name), stable=True), table_name, tz, keep_header)
     return spark.table(table_name)
 
 

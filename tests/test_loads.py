@@ -217,3 +217,10 @@ def test_crawlers_count_as_desktop(spark):
     parsed = parse_headers(spark.createDataFrame([(h,) for h in headers], "user_agent string")).collect()
     assert [(r.device, r.os, r.browser) for r in parsed] == [("desktop", "Other", "Other")] * 2 + [("mobile", "Android", "Chrome Mobile")]
     assert parsed[0].summary.startswith("Spider / Android 6.0.1")
+
+
+def test_common_headers_are_not_gathered_in_one_task(spark):
+    # Made up for the test: many rows, all with the same header.
+    texts = [F.lit("x").alias(c) for c in feed.FEED_COLUMNS[1:-1]]
+    rows = spark.range(0, 300_000, 1, 3).select("id", *texts, F.lit(0.5).alias("timestamp"))
+    assert feed.feed_to_raw(rows).rdd.getNumPartitions() == 3
