@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmart import DEFAULT_HOST
 from clickmart.operators.sessions import with_session
+from clickmart.sources.tables import gather
 
 EVENT_TYPES = ["main", "main_product", "product", "click", "purchase", "success", "cancel", "fail"]
 RAW_VALUE_COLUMNS = [
@@ -64,8 +65,11 @@ def reloaded_events(events: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
-    """Feed rows delivered more than once, with their number of copies."""
-    groups = feed.groupBy(*FEED_COLUMNS).agg(_rows().alias("copies"))
+    """Feed rows delivered more than once, with their number of copies.
+
+    Few rows are copies, so counting them before they are gathered would only fill memory.
+    """
+    groups = gather(feed, FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(_rows().alias("copies"))
     return groups.where(F.col("copies") >= 2)
 
 

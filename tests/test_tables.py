@@ -39,3 +39,10 @@ def test_new_table_replaces_nothing(spark):
     with pytest.raises(AnalysisException):
         T.create_table_as(spark.range(9), "t", db)
     assert numbers(spark.table(f"{db}.t")) == [0, 1]
+
+
+def test_gathered_partitions_grow_in_number_not_in_size(spark):
+    rows = spark.range(4000).selectExpr("id % 2000 AS id")
+    gathered = T.gather(rows, ["id"], rows=100)
+    assert gathered.rdd.getNumPartitions() == 40
+    assert gathered.selectExpr("id", "spark_partition_id() AS p").distinct().count() == 2000
