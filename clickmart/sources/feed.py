@@ -147,10 +147,21 @@ def ingest_event_feed_dedup(feed: DataFrame, table_name: str, tz: str = "UTC") -
     spark = feed.sparkSession
     target = create_raw_table(spark, table_name)
     start = next_seq(spark, table_name)
-    new_rows = feed.select(*FEED_COLUMNS).withColumn("row_key", feed_row_key(feed)).dropDuplicates(["row_key"])
+    rows = feed.select(*FEED_COLUMNS)
     if spark.catalog.tableExists(feed_keys_table(table_name)):
-        loaded = spark.table(feed_keys_table(table_name)).join(target.select("seq"), "seq", "left_semi")
-        new_rows = new_rows.join(loaded, "row_key", "left_anti")
+        # Only keys are compared, at half their length as text. Where few are new, Spark
+        # then sends those to the rows and leaves the rows where they are.
+        loaded = spark.table(feed_keys_table(table_name)).select("seq", F.unhex("row_key").alias("row_key"))
+        loaded = loaded.join(target.select("seq"), "seq", "left_semi")
+        key = F.unhex(feed_row_key(rows)).alias("row_key")
+        path = tables.shared_dir(spark, f"new_keys/{uuid.uuid4().hex}")
+        rows.select(key).join(loaded, "row_key", "left_anti").distinct().write.parquet(path)
+        new_keys = spark.read.parquet(path)
+        if new_keys.isEmpty():
+            return spark.table(table_name)
+        rows = rows.select("*", key).join(new_keys, "row_key", "left_semi").drop("row_key")
+    gathered = tables.gather(rows, FEED_COLUMNS)
+    once = gathered.withColumn("row_key", feed_row_key(gathered)).dropDuplicates([*FEED_COLUMNS, "row_key"])
     # number_rows fixes the rows before it numbers them.
-    append_feed(number_rows(new_rows.drop("row_key"), start=start), table_name, tz)
+    append_feed(number_rows(once.drop("row_key"), start=start), table_name, tz)
     return spark.table(table_name)

@@ -224,3 +224,13 @@ def test_common_headers_are_not_gathered_in_one_task(spark):
     texts = [F.lit("x").alias(c) for c in feed.FEED_COLUMNS[1:-1]]
     rows = spark.range(0, 300_000, 1, 3).select("id", *texts, F.lit(0.5).alias("timestamp"))
     assert feed.feed_to_raw(rows).rdd.getNumPartitions() == 3
+
+
+def test_merge_without_news_leaves_the_rows_alone(spark, data_dir, monkeypatch):
+    source = T.read_input(spark, data_dir, "event_feed")
+    table = f"{_db(spark)}.raw"
+    n = feed.ingest_event_feed_dedup(source.limit(20), table).count()
+    assert n == source.limit(20).distinct().count()
+    assert feed.ingest_event_feed_dedup(source, table).count() == source.distinct().count()
+    monkeypatch.setattr(feed, "number_rows", None)  # nothing is left to number
+    assert feed.ingest_event_feed_dedup(source, table).count() == source.distinct().count()
