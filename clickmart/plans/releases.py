@@ -100,8 +100,9 @@ def repair_repeated_loads(spark: SparkSession, database: str, host: str = DEFAUL
     """
     before = current_release(spark, database)
     events = of_release(spark, database, RAW, before)
-    groups = events.groupBy(*RAW_VALUE_COLUMNS)
-    if groups.count().where("count > 1").isEmpty():
+    # Equal events have equal digests, which are much shorter.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in RAW_VALUE_COLUMNS])), 256))
+    if events.groupBy(F.substring(digest, 1, 16)).count().where("count > 1").isEmpty():
         return changed_measures(spark, database, before, before)
-    once = groups.agg(F.min("seq").alias("seq")).select(*events.columns)
+    once = events.groupBy(*RAW_VALUE_COLUMNS).agg(F.min("seq").alias("seq")).select(*events.columns)
     return changed_measures(spark, database, before, build_release(once, database, host))
