@@ -116,13 +116,19 @@ class TokenCounter:
             self._remember(pieces)
             ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
             return pieces, ends, np.cumsum(np.fromiter(map(self.totals.__getitem__, pieces), np.int64, len(pieces)))
-        # Only the tokenizer itself can tell the pieces. A character can take several
-        # tokens, but a piece ends with a whole one.
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        piece = np.array(encoding.word_ids, np.int64)
-        counts = np.append(np.flatnonzero(np.diff(piece)) + 1, len(piece))
-        ends = np.array([encoding.token_to_chars(int(n) - 1)[1] for n in counts])
-        return [text[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], ends, counts
+        # Only the tokenizer itself can tell the pieces. Special strings are one token each.
+        pieces, counts, start = [], [], 0
+        for end, after in [*(m.span() for m in self.special.finditer(text)), (len(text), len(text))]:
+            part = text[start:end]
+            own = [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+            self._remember(own)
+            pieces += own
+            counts += map(self.totals.__getitem__, own)
+            if after > end:
+                pieces.append(text[end:after])
+                counts.append(1)
+            start = after
+        return pieces, np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))), np.cumsum(np.array(counts, np.int64))
 
     def count_prefixes(self, text: str, pieces: list[str], ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Tokens of every prefix of a text, by its number of characters less one."""
@@ -198,7 +204,9 @@ def count_tokens(
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it exceeds a context of 1024."""
+    """Tokens of every document, and whether it exceeds a context of 1024. The count of the
+    whole text is that of its last prefix."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = count_tokens(read_input(spark, data_dir, "documents"), tokenizer, prefixes=False)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    counts = count_tokens(read_input(spark, data_dir, "documents"), tokenizer)
+    n_tokens = F.coalesce(F.try_element_at("counts", F.lit(-1)), F.lit(0)).cast("long")
+    return counts.select("doc_id", "n_bytes", n_tokens.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 1024)

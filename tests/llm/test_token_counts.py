@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -47,3 +48,10 @@ def test_rows(make_docs, path):
     assert (by_id[60].n_tokens, by_id[61].n_bytes, by_id[None].n_tokens) == (0, 0, 1)
     assert by_id[62].n_tokens == by_id[62].counts[-1] and by_id[62].fits == len("the of the of the of the of the of")
     assert count_tokens(make_docs([]), path).collect() == []
+
+
+def test_no_text_is_encoded_as_a_whole(path, monkeypatch):
+    counter = TokenCounter(path)
+    monkeypatch.setattr(counter, "tokenizer", SimpleNamespace(pre_tokenizer=counter.tokenizer.pre_tokenizer))
+    pieces, ends, counts = counter.pieces("слово 😀 中文<|endoftext|> the")
+    assert "".join(pieces) == "слово 😀 中文<|endoftext|> the" and ends[-1] == 27 and counts[-1] - counts[-3] == 2
