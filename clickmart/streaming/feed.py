@@ -65,14 +65,20 @@ def read_parquet_stream(
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
     recursive: bool = False,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` (those matching ``file_pattern``;
-    in subfolders too when ``recursive``) as a stream."""
+    in subfolders too when ``recursive``) as a stream.
+
+    Every micro-batch has a fixed cost, so limit many small files by ``bytes_per_batch``
+    rather than by ``files_per_batch``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(folder)
 
 
