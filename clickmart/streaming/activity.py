@@ -1,68 +1,86 @@
 """Session activity kept up to date while events arrive, and the log of its changes.
 
-Each session has state of its own: its counts so far and the users seen in it, one entry per
-user, so a session shared by very many users never has to fit into one row. What a
-micro-batch changes goes to an append-only log. The newest change of each session is its
-summary, and compaction keeps just those.
+What a micro-batch changes in the sessions goes to an append-only log. The newest change of
+each session is its summary, and compaction keeps just those. A second log holds the users
+seen in each session, one row per user, so a session shared by very many users never has to
+fit into one row. Each micro-batch continues from what the logs hold of those before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from functools import partial, reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickmart.functions.expressions import MICROS_PER_SECOND, is_event
 from clickmart.sources import tables as T
-from clickmart.streaming.feed import state_on_disk
-
-_COUNTS = ["events", "first_micros", "last_micros", "users", "purchases", "successes"]
-_STATE = ", ".join(f"{c} long" for c in _COUNTS)
-
-
-class _Activity(StatefulProcessor):
-    """Adds the rows of each day, in the order of days, and gives the summary after each."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getValueState("counts", _STATE)
-        self.seen = handle.getMapState("users", "id long", "seen boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        days: dict = {}
-        for part in rows:
-            for day, own in part.groupby("day", dropna=False):
-                found = days.setdefault(None if pd.isna(day) else day, [0, None, None, set(), 0, 0])
-                for at, add in ((0, len(own)), (4, int(own.purchase.sum())), (5, int(own.success.sum()))):
-                    found[at] += add
-                times = own.micros.dropna()
-                if len(times):
-                    found[1] = min(x for x in (found[1], int(times.min())) if x is not None)
-                    found[2] = max(x for x in (found[2], int(times.max())) if x is not None)
-                found[3].update(int(x) for x in own.id.dropna().unique())
-        now = list(self.counts.get()) if self.counts.exists() else [0, None, None, 0, 0, 0]
-        changes = []
-        for day in sorted(days, key=lambda d: (d is not None, d)):
-            events, first, last, users, purchases, successes = days[day]
-            new = [u for u in users if not self.seen.containsKey((u,))]
-            for user in new:
-                self.seen.updateValue((user,), (True,))
-            now = [
-                now[0] + events,
-                min((x for x in (now[1], first) if x is not None), default=None),
-                max((x for x in (now[2], last) if x is not None), default=None),
-                now[3] + len(new),
-                now[4] + purchases,
-                now[5] + successes,
-            ]
-            changes.append((day, key[0], *now))
-        self.counts.update(tuple(now))
-        yield pd.DataFrame(changes, columns=["day", "session", *_COUNTS]).astype({c: "Int64" for c in _COUNTS})
-
-    def close(self) -> None:
-        pass
+from clickmart.streaming.feed import run_available
+
+_CHANGES = (
+    "batch_day date, session string, events long, first_time timestamp_ntz, last_time timestamp_ntz, "
+    "users long, purchases long, successes long"
+)
+_USERS = "session string, id long, day date"
+_COUNTS = ["events", "users", "purchases", "successes"]
+
+
+def _users_path(log_path: str) -> str:
+    return f"{log_path}_users"
+
+
+def _log(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The log at ``path``, with the micro-batch of each row as ``batch``."""
+    return spark.read.schema(f"{columns}, batch long").parquet(path)
+
+
+def _append(rows: DataFrame, written: DataFrame | None, path: str, key: list[str], batch_id: int) -> None:
+    """Append the rows of a micro-batch to the log at ``path``, except those that are in
+    ``written`` already."""
+    if written is not None:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in key]
+        rows = rows.alias("new").join(written.alias("old"), same, "left_anti")
+    rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(path)
+
+
+def _add_batch(rows: DataFrame, batch_id: int, log_path: str, repeated: bool) -> None:
+    """Log the users that are new to their sessions, then what changes in the sessions. What
+    a stopped attempt at a ``repeated`` micro-batch has written stays as it is."""
+    spark, users_path = rows.sparkSession, _users_path(log_path)
+    before, same = F.col("batch") < batch_id, F.col("batch") == batch_id
+    # Written out, so that Spark knows how few sessions a micro-batch touches and leaves the
+    # rows of the logs where they are.
+    path = T.shared_dir(spark, f"activity/{uuid.uuid4().hex}")
+    rows.groupBy("session", "day").agg(
+        F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        F.count_if("purchase").alias("purchases"), F.count_if("success").alias("successes"),
+    ).write.parquet(path)
+    own = spark.read.parquet(path)
+    touched = own.select("session")
+
+    log = _log(spark, users_path, _USERS)
+    seen = log.where(before).join(touched, "session", "left_semi")
+    users = rows.where(F.col("id").isNotNull()).groupBy("session", "id").agg(F.min("day").alias("day"))
+    new = users.join(seen, ["session", "id"], "left_anti")
+    _append(new, log.where(same) if repeated else None, users_path, ["session", "id"], batch_id)
+
+    added = _log(spark, users_path, _USERS).where(same).groupBy("session", "day").agg(F.count("id").alias("users"))
+    log = _log(spark, log_path, _CHANGES)
+    # No count ever falls, so the largest ones are the newest.
+    earlier = log.where(before).join(touched, "session", "left_semi").groupBy("session").agg(
+        F.min("first_time").alias("first_time"), *[F.max(c).alias(c) for c in ("last_time", *_COUNTS)]
+    )
+    parts = [own.withColumn("part", F.lit("own")), added.withColumn("part", F.lit("users")), earlier.withColumn("part", F.lit("earlier"))]
+    # Parts of the same day are added up together.
+    upto = Window.partitionBy("session").orderBy(F.col("part") != "earlier", F.asc_nulls_first("day"))
+    changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        "part", F.col("day").alias("batch_day"), "session",
+        F.min("first_time").over(upto).alias("first_time"), F.max("last_time").over(upto).alias("last_time"),
+        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in _COUNTS],
+    )
+    changes = changes.where("part = 'own'").drop("part")
+    _append(changes, log.where(same) if repeated else None, log_path, ["session", "batch_day"], batch_id)
 
 
 def stream_activity_changes(stream: DataFrame, log_path: str, checkpoint: str, day: Column | None = None) -> DataFrame:
@@ -70,31 +88,25 @@ def stream_activity_changes(stream: DataFrame, log_path: str, checkpoint: str, d
     the log: ``batch_day, session, events, first_time, last_time, users, purchases, successes``.
 
     ``day`` is the day on which a row was received. Rows must arrive in the order of days; a
-    micro-batch may hold several, and each gives a change of its own. The log's files and
-    the progress are committed together, so a stop neither loses nor repeats a change.
+    micro-batch may hold several, and each gives a change of its own. A micro-batch that is
+    repeated after a stop writes only what is missing, so no change is lost or repeated.
     """
     spark = stream.sparkSession
+    micros = F.round(F.col("timestamp") * MICROS_PER_SECOND).cast("long")
     rows = stream.where(F.col("session").isNotNull()).select(
         "session",
-        (F.lit(None) if day is None else day).cast("string").alias("day"),
+        (F.lit(None) if day is None else day).cast("date").alias("day"),
         F.col("id").cast("long").alias("id"),
-        F.round(F.col("timestamp") * MICROS_PER_SECOND).cast("long").alias("micros"),
+        F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("time"),
         is_event("event_type", "purchase").alias("purchase"),
         is_event("event_type", "success").alias("success"),
     )
-    changed = rows.groupBy("session").transformWithStateInPandas(_Activity(), f"day string, session string, {_STATE}", "Append", "None")
-
-    def time(micros: str) -> Column:
-        return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-    log = changed.select(
-        F.col("day").cast("date").alias("batch_day"), "session", "events", time("first_micros").alias("first_time"),
-        time("last_micros").alias("last_time"), "users", "purchases", "successes",
-    )
-    with state_on_disk(spark):  # that store can hold state of several kinds
-        query = log.writeStream.format("parquet").option("path", log_path).option("checkpointLocation", checkpoint)
-        query.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(log.schema).parquet(log_path)
+    last = -1
+    for path, columns in ((log_path, _CHANGES), (_users_path(log_path), _USERS)):
+        spark.createDataFrame([], f"{columns}, batch long").write.mode("ignore").partitionBy("batch").parquet(path)
+        last = max(last, _log(spark, path, columns).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
+    run_available(rows, checkpoint, lambda batch, batch_id: _add_batch(batch, batch_id, log_path, batch_id <= last))
+    return _log(spark, log_path, _CHANGES).drop("batch")
 
 
 def compacted(changes: DataFrame) -> DataFrame:

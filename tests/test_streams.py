@@ -3,6 +3,7 @@ and a restart, the result equals the batch computation over the same rows."""
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
@@ -219,6 +220,27 @@ def test_session_changes_of_several_days(spark, scratch_dir, feed_rows):
     assert_same_rows(activity.compacted(changes).drop("batch_day").collect(), _activity(feed_rows).collect(), "compacted")
 
 
+def test_session_changes_of_a_repeated_batch(spark, scratch_dir):
+    # Made up for the test: many sessions with two users each.
+    rows = spark.range(40_000).selectExpr(
+        "id", "'u' AS user", "'a' AS user_agent", "'1.1.1.1' AS ip", "'/' AS url", "concat('s', id % 20000) AS session",
+        "if(id < 20000, 'purchase', 'success') AS event_type", "double(id) AS timestamp",
+    )
+    landing, log, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "log", "checkpoint"))
+    rows.write.parquet(landing)
+
+    def run():
+        return activity.stream_activity_changes(spark.readStream.schema(streams.FEED_SCHEMA).parquet(landing), log, checkpoint)
+
+    run()
+    # As if the run had stopped before it wrote all changes.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    os.remove(next(glob.iglob(os.path.join(log, "batch=0", "*.parquet"))))
+    changes = run()
+    assert_same_rows(changes.drop("batch_day").collect(), _activity(rows).collect(), "repeated batch")
+
+
 def test_stream_conversion_equals_batch_mart(spark, scratch_dir, data_root):
     raw = T.read_input(spark, os.path.join(data_root, "odd"), "event_log")
     db = _db(spark)
