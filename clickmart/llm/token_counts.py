@@ -125,6 +125,7 @@ class TokenCounter:
             pieces += own
             counts += map(self.totals.__getitem__, own)
             if after > end:
+                self._remember([text[end:after]])  # as plain text, for prefixes that end in it
                 pieces.append(text[end:after])
                 counts.append(1)
             start = after
@@ -134,8 +135,7 @@ class TokenCounter:
         """Tokens of every prefix of a text, by its number of characters less one."""
         if not pieces:
             return np.zeros(0, np.int32)
-        self._remember(pieces)
-        before = np.concatenate(([0], counts[:-1]))
+        before = np.concatenate(([0], counts[:-1])).astype(np.int32)
         found = np.frombuffer(b"".join(map(self.inner.__getitem__, pieces)), np.int32) + np.repeat(before, np.diff(ends, prepend=0))
         # A special string that is cut counts as plain text, together with the signs before it.
         border = 0
@@ -193,7 +193,9 @@ def count_tokens(
                         counts.append(counter.count_prefixes(text, *found))
                 columns = [part.column(0), pa.array(totals, pa.int64()), pa.array(fits, pa.int64()), part.column(2)]
                 if prefixes:
-                    columns.append(pa.array(counts, pa.list_(pa.int32())))
+                    # Put together as a whole: one by one, converting the numbers costs more than counting.
+                    ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(counts)))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = ["doc_id", "n_tokens", "fits", "n_bytes", *["counts"] * prefixes]

@@ -55,3 +55,8 @@ def test_no_text_is_encoded_as_a_whole(path, monkeypatch):
     monkeypatch.setattr(counter, "tokenizer", SimpleNamespace(pre_tokenizer=counter.tokenizer.pre_tokenizer))
     pieces, ends, counts = counter.pieces("слово 😀 中文<|endoftext|> the")
     assert "".join(pieces) == "слово 😀 中文<|endoftext|> the" and ends[-1] == 27 and counts[-1] - counts[-3] == 2
+
+
+def test_prefix_counts_need_no_conversion(path):
+    counter = TokenCounter(path)
+    assert {str(counter.count_prefixes(t, *counter.pieces(t)).dtype) for t in ("", "the of", "слово<|endoftext|>")} == {"int32"}
