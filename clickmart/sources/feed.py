@@ -37,6 +37,7 @@ RAW_SCHEMA = T.StructType(
 )
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 LOAD_COLUMNS = RAW_COLUMNS[1:]
+SENT_HEADERS = 50_000  # about 40 MB
 FEED_COLUMNS = ["id", "user", "user_agent", "ip", "url", "session", "event_type", "timestamp"]
 
 
@@ -71,14 +72,15 @@ def next_seq(spark: SparkSession, name: str) -> int:
 def join_parsed_headers(df: DataFrame, header_col: str = "user_agent") -> DataFrame:
     """Add ``device``, ``os``, ``browser`` and ``summary`` for every row.
 
-    Each distinct header is parsed once. The parsed table is written out, so that
-    Spark knows its size and broadcasts it if it is small. The rows then stay where
-    they are instead of being gathered by header, where common ones fill a task.
+    Each distinct header is parsed once. The parsed table is written out and, up to
+    ``SENT_HEADERS``, sent to the rows. These then stay where they are instead of being
+    gathered by header, where common ones fill a task.
     """
     path = tables.shared_dir(df.sparkSession, f"headers/{uuid.uuid4().hex}")
     parse_headers(df.select(header_col).distinct(), header_col).write.parquet(path)
     parsed = df.sparkSession.read.parquet(path)
-    return df.join(parsed, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
+    sent = F.broadcast(parsed) if parsed.count() <= SENT_HEADERS else parsed
+    return df.join(sent, df[header_col].eqNullSafe(parsed[header_col]), "left").drop(parsed[header_col])
 
 
 def feed_to_raw(feed: DataFrame, tz: str = "UTC", keep_header: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -226,6 +226,19 @@ def test_common_headers_are_not_gathered_in_one_task(spark):
     assert feed.feed_to_raw(rows).rdd.getNumPartitions() == 3
 
 
+def test_headers_are_sent_to_the_rows_whatever_their_size(spark, data_root, monkeypatch):
+    source = T.read_input(spark, os.path.join(data_root, "sf0.001"), "event_feed")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = feed.feed_to_raw(source)
+        assert few.rdd.getNumPartitions() == source.rdd.getNumPartitions()
+        monkeypatch.setattr(feed, "SENT_HEADERS", 0)
+        assert_same_rows(few.collect(), feed.feed_to_raw(source).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_merge_without_news_leaves_the_rows_alone(spark, data_dir, monkeypatch):
     source = T.read_input(spark, data_dir, "event_feed")
     table = f"{_db(spark)}.raw"
